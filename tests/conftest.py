@@ -62,7 +62,7 @@ def normalize(value):
     if isinstance(value, Row):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, Decimal):
