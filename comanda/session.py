@@ -2,12 +2,13 @@
 
 All dates and hours in the reports are UTC, so every job pins the session time
 zone to UTC.  Jobs that persist tables or streaming checkpoints write under the
-shared folder named by ``spark.checkpoint.dir``; that setting belongs to the
-cluster and is only read here, never invented.
+shared folder named by ``spark.checkpoint.dir``; on a cluster that setting is
+required, and only a single-machine session may fall back to a temporary one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,13 +22,23 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required.  A session with a local master
+    (one machine, as in tests) that has no setting gets a fresh temporary
+    folder, registered as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or checkpoints "
-            "need a shared folder visible to every executor"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or checkpoints "
+                "need a shared folder visible to every executor"
+            )
+        root = tempfile.mkdtemp(prefix="comanda-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from comanda.plans import listings
 from comanda.plans.common import reference_sql
-from conftest import assert_same, data_dir
+from helpers import assert_same, data_dir
 
 LISTINGS = {
     "list_categories": listings.list_categories_job,
