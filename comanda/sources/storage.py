@@ -98,3 +98,17 @@ def upsert_partitions(
         staged.repartitionByRange(partition_by, key).write.mode("overwrite").partitionBy(partition_by).parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def publish(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each frame as its own table under ``folder`` and read it back.
+
+    Callers get the written tables, so what they return is exactly what was
+    stored and the work is not recomputed.  A rerun overwrites the folder.
+    """
+    out = {}
+    for name, df in frames.items():
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
