@@ -55,27 +55,34 @@ def running_sums(
     order: str,
     values: dict[str, Column],
     blocks: Blocks | None = None,
+    how: str = "sum",
 ) -> DataFrame:
-    """Add, per key and in ``order``, the inclusive running sum of each value.
+    """Add, per key and in ``order``, the inclusive running aggregate of each value.
 
-    ``values`` maps output column names to the expressions summed.  Nulls
-    count as zero.
+    ``values`` maps output column names to expressions.  With ``how="sum"``
+    nulls count as zero; with ``how="min"`` nulls are skipped and the running
+    minimum is null until the first non-null value.
     """
+    agg = {"sum": F.sum, "min": F.min}[how]
     blocks = blocks or plan_blocks(df, order)
     staged = with_block(df, order, blocks)
     for name, expr in values.items():
-        staged = staged.withColumn(f"_v_{name}", F.coalesce(expr, F.lit(0)))
+        staged = staged.withColumn(f"_v_{name}", F.coalesce(expr, F.lit(0)) if how == "sum" else expr)
     inner = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for name in values:
-        staged = staged.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inner))
-    totals = staged.groupBy(*keys, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+        staged = staged.withColumn(f"_in_{name}", agg(f"_v_{name}").over(inner))
+    totals = staged.groupBy(*keys, BLOCK).agg(*[agg(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, BLOCK, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values]
-    )
+    carried = [agg(f"_t_{n}").over(before) for n in values]
+    if how == "sum":
+        carried = [F.coalesce(c, F.lit(0)) for c in carried]
+    offsets = totals.select(*keys, BLOCK, *[c.alias(f"_o_{n}") for c, n in zip(carried, values)])
     joined = staged.join(offsets, [*keys, BLOCK], "left") if keys else staged.join(F.broadcast(offsets), BLOCK, "left")
     for name in values:
-        joined = joined.withColumn(name, F.col(f"_in_{name}") + F.col(f"_o_{name}"))
+        if how == "sum":
+            joined = joined.withColumn(name, F.col(f"_in_{name}") + F.col(f"_o_{name}"))
+        else:
+            joined = joined.withColumn(name, F.least(F.col(f"_in_{name}"), F.col(f"_o_{name}")))
     helper = [c for c in joined.columns if c.startswith(("_v_", "_in_", "_o_"))] + [BLOCK]
     return joined.drop(*helper)
 

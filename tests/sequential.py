@@ -199,3 +199,174 @@ def patch(table, state, requests, kinds, unique, categories=None):
         rows[row["id"]] = new
         outcomes[q["seq"]] = "accepted"
     return rows, outcomes, set_by
+
+
+# ---------------------------------------------------------------- orders and payments
+
+CENT = Decimal("0.01")
+
+
+def tax(subtotal, rate=Decimal("0.12")):
+    from decimal import ROUND_HALF_UP
+
+    return (subtotal * rate).quantize(CENT, rounding=ROUND_HALF_UP)
+
+
+def live_subtotals(lines):
+    sums = {}
+    for line in lines:
+        if line["status"] is not None and line["status"] != "cancelled":
+            sums[line["order_id"]] = sums.get(line["order_id"], Decimal(0)) + line["subtotal"]
+    return sums
+
+
+def set_order_status(orders, requests):
+    rows = {o["id"]: dict(o) for o in orders}
+    out = {}
+    for q in by_seq(requests):
+        row = rows.get(q["target_id"])
+        if row is None:
+            out[q["seq"]] = ("not_found", None, None)
+        elif q["status"] not in ORDER_STATUSES:
+            out[q["seq"]] = ("invalid_value", None, None)
+        else:
+            row["status"] = q["status"]
+            if q["status"] in ("paid", "cancelled"):
+                row["closed_at"] = q["ts"]
+            out[q["seq"]] = ("accepted", row["status"], row["closed_at"])
+    return out
+
+
+def add_items(orders, lines, products, requests, next_line_id):
+    orders = {o["id"]: o for o in orders}
+    products = {p["id"]: p for p in products}
+    sums = live_subtotals(lines)
+    out = {}
+    for q in by_seq(requests):
+        order = orders.get(q["order_id"])
+        product = products.get(q["product_id"])
+        if order is None:
+            reason = "not_found"
+        elif order["status"] in ("paid", "cancelled"):
+            reason = "order_closed"
+        elif product is None or product["is_available"] is False:
+            reason = "product_unavailable"
+        elif q["quantity"] is None or q["quantity"] < 1:
+            reason = "invalid_value"
+        else:
+            reason = "accepted"
+        if reason != "accepted":
+            out[q["seq"]] = (reason, None, None, None, None)
+            continue
+        next_line_id += 1
+        sub = sums.get(q["order_id"], Decimal(0)) + product["price"] * q["quantity"]
+        sums[q["order_id"]] = sub
+        out[q["seq"]] = ("accepted", next_line_id, sub, tax(sub), sub + tax(sub))
+    return out
+
+
+def remove_items(orders, lines, requests):
+    orders = {o["id"]: o for o in orders}
+    items = {line["id"]: dict(line) for line in lines}
+    sums = live_subtotals(lines)
+    out = {}
+    for q in by_seq(requests):
+        item = items.get(q["item_id"])
+        if q["order_id"] not in orders or item is None or item["order_id"] != q["order_id"]:
+            out[q["seq"]] = ("not_found", None, None, None)
+            continue
+        if item["status"] is not None and item["status"] != "cancelled":
+            sums[q["order_id"]] = sums.get(q["order_id"], Decimal(0)) - item["subtotal"]
+        item["status"] = "cancelled"
+        sub = sums.get(q["order_id"], Decimal(0))
+        out[q["seq"]] = ("accepted", sub, tax(sub), sub + tax(sub))
+    return out
+
+
+def settle(orders, requests, max_payment_id, n_payments):
+    orders = {o["id"]: dict(o) for o in orders}
+    out = {}
+    for q in by_seq(requests):
+        order = orders.get(q["order_id"])
+        method = q["method"] if q["method"] is not None else "cash"
+        if order is None:
+            reason = "not_found"
+        elif order["status"] == "paid":
+            reason = "already_paid"
+        elif order["status"] == "cancelled":
+            reason = "order_cancelled"
+        elif q["amount_paid"] is None or (order["total"] is not None and q["amount_paid"] < order["total"]):
+            reason = "insufficient_amount"
+        elif method not in ("cash", "card", "transfer", "mixed"):
+            reason = "invalid_value"
+        else:
+            reason = "accepted"
+        if reason != "accepted":
+            out[q["seq"]] = (reason, None, None, None)
+            continue
+        order["status"] = "paid"
+        max_payment_id += 1
+        n_payments += 1
+        number = f"PAY-{q['ts']:%Y%m%d}-{n_payments:04d}"
+        change = None if order["total"] is None else q["amount_paid"] - order["total"]
+        out[q["seq"]] = ("accepted", max_payment_id, number, change)
+    return out
+
+
+def refund(payments, orders, requests):
+    payments = {p["id"]: dict(p) for p in payments}
+    orders = {o["id"] for o in orders}
+    out = {}
+    for q in by_seq(requests):
+        p = payments.get(q["payment_id"])
+        if p is None:
+            out[q["seq"]] = ("not_found", None, None)
+        elif p["status"] != "completed":
+            out[q["seq"]] = ("not_completed", p["order_id"], None)
+        else:
+            p["status"] = "refunded"
+            out[q["seq"]] = ("accepted", p["order_id"], "open" if p["order_id"] in orders else None)
+    return out
+
+
+def create_orders(requests, products, tables, max_order_id, n_orders):
+    products = {p["id"]: p for p in products}
+    tables = {t["id"] for t in tables}
+    out = {}
+    for q in by_seq(requests):
+        items = q["items"] or []
+        table_id = q["table_id"] or None
+        kind = q["type"] if q["type"] not in (None, "") else "dine_in"
+        if not items:
+            out[q["seq"]] = ("empty_order",)
+            continue
+        if any(i["product_id"] not in products or products[i["product_id"]]["is_available"] is False for i in items):
+            out[q["seq"]] = ("product_unavailable",)
+            continue
+        if any(i["quantity"] is None or i["quantity"] < 1 for i in items) or kind not in (
+            "dine_in", "takeout", "delivery"
+        ) or (table_id is not None and table_id not in tables):
+            out[q["seq"]] = ("invalid_value",)
+            continue
+        max_order_id += 1
+        n_orders += 1
+        sub = sum((products[i["product_id"]]["price"] * i["quantity"] for i in items), Decimal(0))
+        out[q["seq"]] = ("accepted", max_order_id, f"ORD-{q['ts']:%Y%m%d}-{n_orders:04d}", sub, tax(sub), sub + tax(sub))
+    return out
+
+
+def stock_ledger(opening, movements):
+    stock = dict(opening)
+    out = {}
+    for m in sorted(movements, key=lambda m: m["seq"]):
+        p = m["product_id"]
+        s = stock.get(p)
+        if m["kind"] == "take":
+            s = m["value"]
+        elif s is not None and m["kind"] == "sale":
+            s = max(0, s - m["quantity"])
+        elif s is not None and m["kind"] == "return":
+            s = s + m["quantity"]
+        stock[p] = s
+        out[(p, m["seq"])] = s
+    return out

@@ -22,16 +22,18 @@ def test_running_sums_and_last_match_a_loop(spark):
     blocks = scan.plan_blocks(df, "seq", rows_per_block=97)
     assert blocks.width < 5 * 3000
     got = scan.running_sums(df, ["k"], "seq", {"s": df["v"]}, blocks)
+    got = scan.running_sums(got, ["k"], "seq", {"m": got["v"]}, blocks, how="min")
     got = scan.running_last(got, ["k"], "seq", "v", "last_in", True, blocks)
     got = scan.running_last(got, ["k"], "seq", "v", "last_before", False, blocks)
-    got = {(r.k, r.seq): (r.s, r.last_in, r.last_before) for r in got.collect()}
-    sums, last = {}, {}
+    got = {(r.k, r.seq): (r.s, r.m, r.last_in, r.last_before) for r in got.collect()}
+    sums, last, mins = {}, {}, {}
     for k, seq, v in sorted(rows, key=lambda r: r[1]):
         before = last.get(k)
         sums[k] = sums.get(k, 0) + (v or 0)
         if v is not None:
             last[k] = v
-        assert got[(k, seq)] == (sums[k], last.get(k), before)
+            mins[k] = v if mins.get(k) is None else min(mins[k], v)
+        assert got[(k, seq)] == (sums[k], mins.get(k), last.get(k), before)
 
 
 def test_gapless_rank(spark):
