@@ -54,5 +54,10 @@ def is_true(c: str) -> Column:
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB reference SQL stored beside the plan modules as ``<name>.sql``."""
-    return (Path(__file__).parent / f"{name}.sql").read_text()
+    """The DuckDB reference SQL stored as ``<name>.sql`` beside the module of that query."""
+    package = Path(__file__).parent.parent
+    for folder in ("plans", "streaming"):
+        path = package / folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)

@@ -91,7 +91,7 @@ def upsert_partitions(
     w = Window.partitionBy(key).orderBy(*order)
     merged = merged.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", "_from_batch")
     write_table(merged, staging, partition_by)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(base.schema).parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
