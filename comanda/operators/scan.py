@@ -30,6 +30,10 @@ class Blocks:
     low: int
     width: int
 
+    def scaled(self, factor: int) -> "Blocks":
+        """The same blocks for an order column multiplied by ``factor``."""
+        return Blocks(self.low * factor, self.width * factor)
+
 
 def plan_blocks(df: DataFrame, order: str, rows_per_block: int = 1_000_000, max_blocks: int = 4096) -> Blocks:
     """Equal-width ranges of ``order`` holding about ``rows_per_block`` rows each.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from comanda import schemas
 from comanda.functions.text import char_length, fold_key, is_blank, lenient_int
-from comanda.operators.scan import gapless_rank
+from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.common import Tables
 from comanda.session import job_folder
 from comanda.sources.storage import publish
@@ -276,7 +276,7 @@ def create_rows(requests: DataFrame, invalid: Column, unique_key: Column | None,
         dup = F.col("_uk").isNotNull() & (F.col("seq") != F.col("_first_seq"))
         staged = staged.withColumn("_bad", F.col("_bad") | F.coalesce(dup, F.lit(False))).drop("_uk", "_first_seq")
     staged = staged.withColumn("outcome", F.when(F.col("_bad"), F.lit("invalid_value")).otherwise(F.lit(ACCEPTED)))
-    accepted = gapless_rank(staged.where(~F.col("_bad")), "seq", "id")
+    accepted = gapless_rank(staged.where(~F.col("_bad")), "seq", "id", plan_blocks(requests, "seq"))
     numbered = staged.join(accepted.select("seq", "id"), "seq", "left")
     for name, value in defaults.items():
         numbered = numbered.withColumn(name, value)

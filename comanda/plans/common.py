@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.session import use_utc
-from comanda.sources.tables import current
+from comanda.sources.tables import current, read_raw
 
 
 class Tables:
@@ -23,6 +23,10 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def raw(self, name: str) -> DataFrame:
+        """The export as read, all versions included (cheap for counts and maxima of ids)."""
+        return read_raw(self.spark, self.data_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         names = {
             "categories": "menu_categories",

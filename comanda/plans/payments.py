@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from comanda import schemas
 from comanda.functions.numbering import document_number
 from comanda.functions.text import nullif_empty
-from comanda.operators.scan import gapless_rank
+from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.changes import ACCEPTED, _rejected, outcome, with_target
 from comanda.plans.common import Tables
 from comanda.plans.orders import _scalars, freed_tables
-from comanda.session import job_folder
+from comanda.session import job_folder, materialize
 from comanda.sources.storage import publish
 
 
 
-def settle_payments(payment_requests: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def settle_payments(
+    payment_requests: DataFrame, orders: DataFrame, payments: DataFrame, bases: tuple[int, int] | None = None
+) -> DataFrame:
     """Outcome per pay request and, when accepted, the new payment's id, number and change.
 
     Reasons, first hit wins: 'not_found', 'already_paid' (stored as paid, or
@@ -50,11 +52,14 @@ def settle_payments(payment_requests: DataFrame, orders: DataFrame, payments: Da
     req = req.join(winners, "order_id", "left")
     later = F.col("_found") & F.coalesce(F.col("seq") > F.col("_winner"), F.lit(False))
     req = req.withColumn("outcome", F.when(later, F.lit("already_paid")).otherwise(F.col("_own")))
-    stats = _scalars(payments, max_id=F.max("id"), n=F.count_distinct("id"))
-    ranked = gapless_rank(req.where(F.col("outcome") == ACCEPTED).select("seq", "ts"), "seq", "_rank").select(
+    if bases is None:
+        stats = _scalars(payments, max_id=F.max("id"), n=F.count_distinct("id"))
+        bases = (stats["max_id"], stats["n"])
+    accepted = req.where(F.col("outcome") == ACCEPTED).select("seq", "ts")
+    ranked = gapless_rank(accepted, "seq", "_rank", plan_blocks(payment_requests, "seq")).select(
         "seq",
-        (F.col("_rank") + F.lit(stats["max_id"])).alias("payment_id"),
-        document_number("PAY", F.col("ts"), F.col("_rank") + F.lit(stats["n"])).alias("payment_number"),
+        (F.col("_rank") + F.lit(bases[0])).alias("payment_id"),
+        document_number("PAY", F.col("ts"), F.col("_rank") + F.lit(bases[1])).alias("payment_number"),
     )
     req = req.drop("payment_id").join(ranked, "seq", "left")
     change = F.when(F.col("payment_id").isNotNull(), (F.col("amount_paid") - F.col("_t_total")).cast("decimal(10,2)"))
@@ -63,7 +68,8 @@ def settle_payments(payment_requests: DataFrame, orders: DataFrame, payments: Da
 
 def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result = settle_payments(t.payment_requests, t.orders, t.payments)
+    stats = _scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
+    result = materialize(settle_payments(t.payment_requests, t.orders, t.payments, (stats["max_id"], stats["n"])))
     acc = result.where(F.col("outcome") == ACCEPTED)
     new_payments = acc.select(
         F.col("payment_id").alias("id"), "order_id", "payment_number", F.col("_method").alias("method"), "amount_paid",
@@ -119,7 +125,7 @@ def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: Da
 
 def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result = refund_payments(t.payment_requests, t.payments, t.orders)
+    result = materialize(refund_payments(t.payment_requests, t.payments, t.orders))
     acc = result.where(F.col("outcome") == ACCEPTED)
     payments = t.payments
     refunds = acc.select("payment_id", "ts", nullif_empty("notes").alias("_new_notes"))

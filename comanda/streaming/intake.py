@@ -34,7 +34,7 @@ def stream_order_intake(
     root = _job_root(spark, "stream_order_intake", root)
     t = Tables(spark, data_dir)
     products, orders, tables = t.products, t.orders, t.tables
-    stats = _scalars(orders, max_id=F.max("id"), n=F.count_distinct("id"))
+    stats = _scalars(t.raw("pos_orders"), max_id=F.max("id"), n=F.count_distinct("id"))
     outcomes_path = f"{root}/outcomes"
 
     def latest(folder: str, before: int, fallback: DataFrame) -> DataFrame:
