@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from comanda.plans.common import Tables
 from comanda.plans.reports import product_daily_sales
+from comanda.session import materialize
 
 # ---------------------------------------------------------------- heavy hitters
 
@@ -54,7 +55,7 @@ def heavy_hitters(items: DataFrame, key: str, weight: str, k: int = 4000) -> Dat
         F.col("key").isNotNull() & (F.col("weight") > 0)
     )
     summaries = rows.mapInPandas(_misra_gries(k), "key long, weight long")
-    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
+    merged = materialize(summaries.groupBy("key").agg(F.sum("weight").alias("weight")))
     cut_row = merged.orderBy(F.col("weight").desc()).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("weight").alias("w")
     ).first()
@@ -70,7 +71,7 @@ def approx_top_products(lines: DataFrame, k: int = 4000, share: float = 0.0075)
     Quantities below one (returns booked as negative lines) are estimated
     with a second summary and subtracted.
     """
-    live = lines.where(F.col("status") != "cancelled")
+    live = materialize(lines.where(F.col("status") != "cancelled").select("product_id", "quantity"))
     total = live.agg(F.sum("quantity")).first()[0] or 0
     sold = heavy_hitters(live, "product_id", "quantity", k)
     negative = heavy_hitters(live.select("product_id", (-F.col("quantity")).alias("q")), "product_id", "q", k)

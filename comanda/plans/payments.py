@@ -47,7 +47,7 @@ def settle_payments(
          "insufficient_amount"),
         (~F.col("_method").isin(*schemas.PAYMENT_METHODS), "invalid_value"),
     ]
-    req = req.withColumn("_own", outcome(*reasons))
+    req = materialize(req.withColumn("_own", outcome(*reasons)))
     winners = req.where(F.col("_own") == ACCEPTED).groupBy("order_id").agg(F.min("seq").alias("_winner"))
     req = req.join(winners, "order_id", "left")
     later = F.col("_found") & F.coalesce(F.col("seq") > F.col("_winner"), F.lit(False))
@@ -116,7 +116,7 @@ def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: Da
     first = req.where(F.col("_own") == ACCEPTED).groupBy("payment_id").agg(F.min("seq").alias("_first"))
     req = req.join(first, "payment_id", "left")
     later = F.col("_found") & F.coalesce(F.col("seq") > F.col("_first"), F.lit(False))
-    req = req.withColumn("outcome", F.when(later, F.lit("not_completed")).otherwise(F.col("_own")))
+    req = materialize(req.withColumn("outcome", F.when(later, F.lit("not_completed")).otherwise(F.col("_own"))))
     known = orders.select(F.col("id").alias("_oid"), F.lit(True).alias("_order_known"))
     req = req.join(known, F.col("_t_order_id") == F.col("_oid"), "left")
     after = F.when((F.col("outcome") == ACCEPTED) & F.col("_order_known").isNotNull(), F.lit("open"))

@@ -43,13 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where one computed frame feeds several outputs, so it is computed
-    once; a lost executor re-reads the written copy instead of recomputing.
+    Used where one computed frame feeds several outputs or later stages: it
+    is computed once, its lineage is cut, and a lost executor re-reads the
+    written copy instead of recomputing.  (A reliable ``checkpoint()`` would
+    compute the frame twice, once to count it and once to write it.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/comanda/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
