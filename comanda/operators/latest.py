@@ -21,3 +21,24 @@ def latest_rows(df: DataFrame, key: str = "id", version: str = "updated_at") ->
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop(
         "_version_rank"
     )
+
+
+def latest_rows_where(df: DataFrame, condition, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """The current rows (greatest ``version`` per ``key``) that satisfy ``condition``.
+
+    Equal to ``latest_rows(df).where(condition)``, planned for large
+    histories: the newest version per key comes from a narrow two-column
+    aggregate (combined map-side), and only rows passing ``condition`` --
+    with the condition pushed into the scan -- are read in full and shuffled.
+    A row that fails the condition cannot be a current row that passes it,
+    so dropping it early is exact.  Copies of the current row are collapsed
+    on the join's own partitioning, without another shuffle.
+    """
+    newest = df.groupBy(key).agg(F.max(version).alias("_newest"))
+    candidates = df.where(condition)
+    matched = candidates.join(
+        newest.withColumnRenamed(key, "_newest_key"),
+        (F.col(key) == F.col("_newest_key")) & (F.col(version) == F.col("_newest")),
+        "left_semi",
+    )
+    return matched.dropDuplicates([key])

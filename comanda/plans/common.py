@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda import schemas
+from comanda.operators.latest import latest_rows_where
 from comanda.session import use_utc
 from comanda.sources.tables import current, read_raw
 
@@ -23,6 +25,17 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def current_where(self, name: str, condition: Column) -> DataFrame:
+        """Current rows of table ``name`` that satisfy ``condition``, for narrow filters.
+
+        On a versioned export the filter is pushed into the scan and only the
+        newest version per id is looked up in full (see
+        :func:`comanda.operators.latest.latest_rows_where`).
+        """
+        if name in schemas.VERSIONED:
+            return latest_rows_where(self.raw(name), condition)
+        return current(self.spark, self.data_dir, name).where(condition)
+
     def raw(self, name: str) -> DataFrame:
         """The export as read, all versions included (cheap for counts and maxima of ids)."""
         return read_raw(self.spark, self.data_dir, name)

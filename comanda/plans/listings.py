@@ -175,7 +175,11 @@ def list_orders(
 
 def list_orders_job(spark: SparkSession, data_dir: str, status=None, type=None, date=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return list_orders(t.orders, t.lines, t.tables, t.products, status, type, date)
+    orders = t.orders
+    if _present(date):
+        start, end = _day_range(date)
+        orders = t.current_where("pos_orders", F.col("created_at").between(ts_lit(start), ts_lit(end)))
+    return list_orders(orders, t.lines, t.tables, t.products, status, type, date)
 
 
 def order_detail(
@@ -246,7 +250,11 @@ def list_payments(payments: DataFrame, orders: DataFrame, date=None, method=None
 
 def list_payments_job(spark: SparkSession, data_dir: str, date=None, method=None, status=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return list_payments(t.payments, t.orders, date, method, status)
+    payments = t.payments
+    if _present(date):
+        start, end = _day_range(date)
+        payments = t.current_where("pos_payments", F.col("paid_at").between(ts_lit(start), ts_lit(end)))
+    return list_payments(payments, t.orders, date, method, status)
 
 
 def payment_detail(payments: DataFrame, orders: DataFrame, lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:

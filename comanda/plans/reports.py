@@ -99,7 +99,9 @@ def daily_sales(payments: DataFrame, as_of="2024-12-31 12:00:00", days: int = 30
 
 
 def daily_sales_job(spark: SparkSession, data_dir: str, as_of="2024-12-31 12:00:00", days: int = 30) -> DataFrame:
-    return daily_sales(Tables(spark, data_dir).payments, as_of, days)
+    since = to_instant(to_instant(as_of).date() - dt.timedelta(days=days))
+    narrow = (F.col("status") == "completed") & (F.col("paid_at") >= ts_lit(since))
+    return daily_sales(Tables(spark, data_dir).current_where("pos_payments", narrow), as_of, days)
 
 
 def daily_history(payments: DataFrame, limit: int = 30) -> DataFrame:
@@ -285,7 +287,10 @@ def summary_report_job(
     start_date=None, end_date=None,
 ) -> DataFrame:
     t = Tables(spark, data_dir)
-    return summary_report(t.orders, t.payments, period, as_of, start_date, end_date)
+    start, end = period_bounds(period, as_of, start_date, end_date)
+    orders = t.current_where("pos_orders", between("created_at", start, end))
+    payments = t.current_where("pos_payments", between("paid_at", start, end) & (F.col("status") == "completed"))
+    return summary_report(orders, payments, period, as_of, start_date, end_date)
 
 
 def table_performance(tables: DataFrame, orders: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
@@ -353,7 +358,8 @@ def stale_open_orders(orders: DataFrame, tables: DataFrame, as_of="2025-01-01 00
 
 def stale_open_orders_job(spark: SparkSession, data_dir: str, as_of="2025-01-01 00:00:00", hours: int = 6) -> DataFrame:
     t = Tables(spark, data_dir)
-    return stale_open_orders(t.orders, t.tables, as_of, hours)
+    live = t.current_where("pos_orders", F.col("status").isin("open", "in_progress", "ready", "delivered"))
+    return stale_open_orders(live, t.tables, as_of, hours)
 
 
 # ---------------------------------------------------------------- order lines

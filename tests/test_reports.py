@@ -34,3 +34,39 @@ REPORTS = {
 def test_report_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     assert_same(REPORTS[name](spark, path), path, reference_sql(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filtered_current_rows_equal_filter_after_collapse(spark, folder):
+    from pyspark.sql import functions as F
+
+    from comanda.functions.periods import between
+    from comanda.operators.latest import latest_rows, latest_rows_where
+    from comanda.sources.tables import read_raw
+    from helpers import rows_of
+
+    for name, cond in (
+        ("pos_payments", (F.col("status") == "completed") & between("paid_at", "2024-03-01", "2024-03-02")),
+        ("pos_orders", F.col("status").isin("open", "ready")),
+        ("order_lines", between("created_at", "2023-06-01", "2023-07-01")),
+    ):
+        raw = read_raw(spark, data_dir(folder), name)
+        assert rows_of(latest_rows_where(raw, cond)) == rows_of(latest_rows(raw).where(cond))
+
+
+@pytest.mark.parametrize("period", ["today", "week", "month", "year"])
+def test_summary_report_parts_match_the_single_reports(spark, period):
+    from comanda.functions.periods import period_bounds
+    from helpers import rows_of
+
+    path = data_dir("odd")
+    as_of = "2024-03-15 12:00:00"
+    row = reports.summary_report_job(spark, path, period, as_of).collect()
+    assert len(row) == 1
+    start, end = period_bounds(period, as_of)
+    assert rows_of(spark.createDataFrame([row[0].sales])) == rows_of(reports.sales_totals_job(spark, path, start, end))
+    assert sorted((tuple(x) for x in row[0].orders_by_status), key=repr) == sorted(
+        (tuple(x) for x in reports.orders_by_status_job(spark, path, start, end).collect()), key=repr
+    )
+    hours = [x.hour for x in row[0].orders_by_hour]
+    assert hours == sorted(hours)
