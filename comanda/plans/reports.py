@@ -254,31 +254,29 @@ def summary_report(
 ) -> DataFrame:
     """One nested row: period bounds, sales totals and three small breakdowns.
 
-    Each breakdown has one element per group (bounded by the number of
-    distinct status, method or hour values), sorted by its first field.
+    Each part is a one-row aggregate; the parts are stacked and folded into a
+    single row with ``first(ignorenulls)``, so no join is needed.  Each
+    breakdown has one element per group (bounded by the number of distinct
+    status, method or hour values), sorted by its first field.
     """
     start, end = period_bounds(period, as_of, start_date, end_date)
-    one = F.lit(1).alias("_one")
-    sales = sales_totals(payments, start, end).select(one, F.struct("*").alias("sales"))
+    sales = sales_totals(payments, start, end).select(F.struct("*").alias("sales"))
 
     def nested(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias(name)).select(one, name)
-
-    by_status = nested(orders_by_status(orders, start, end), "orders_by_status")
-    by_method = nested(payments_by_method(payments, start, end), "payments_by_method")
-    by_hour = nested(orders_by_hour(orders, start, end), "orders_by_hour")
-    return (
-        sales.join(by_status, "_one")
-        .join(by_method, "_one")
-        .join(by_hour, "_one")
-        .select(
-            ts_lit(start).alias("period_start"),
-            ts_lit(end).alias("period_end"),
-            "sales",
-            "orders_by_status",
-            "payments_by_method",
-            "orders_by_hour",
-        )
+        return df.agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias(name))
+
+    parts = [
+        sales,
+        nested(orders_by_status(orders, start, end), "orders_by_status"),
+        nested(payments_by_method(payments, start, end), "payments_by_method"),
+        nested(orders_by_hour(orders, start, end), "orders_by_hour"),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    names = ["sales", "orders_by_status", "payments_by_method", "orders_by_hour"]
+    return stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names]).select(
+        ts_lit(start).alias("period_start"), ts_lit(end).alias("period_end"), *names
     )
 
 
