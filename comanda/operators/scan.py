@@ -13,6 +13,11 @@ Block boundaries are a pure function of the order column (equal-width ranges
 between its minimum and maximum), so a recomputed task after an executor
 loss sees the same blocks.  The order column is expected to be unique within
 a key and roughly dense, as request sequence numbers are.
+
+Sizing the blocks counts the rows.  When the whole input is below
+``direct_limit`` rows, the scans use one plain window per key instead: with
+the size checked, even a key holding every row fits one task, and the plan
+has far fewer stages.
 """
 
 from __future__ import annotations
@@ -29,24 +34,32 @@ BLOCK = "_block"
 class Blocks:
     low: int
     width: int
+    direct: bool = False
 
     def scaled(self, factor: int) -> "Blocks":
         """The same blocks for an order column multiplied by ``factor``."""
-        return Blocks(self.low * factor, self.width * factor)
+        return Blocks(self.low * factor, self.width * factor, self.direct)
 
 
-def plan_blocks(df: DataFrame, order: str, rows_per_block: int = 1_000_000, max_blocks: int = 4096) -> Blocks:
+def plan_blocks(
+    df: DataFrame,
+    order: str,
+    rows_per_block: int = 1_000_000,
+    max_blocks: int = 4096,
+    direct_limit: int = 2_000_000,
+) -> Blocks:
     """Equal-width ranges of ``order`` holding about ``rows_per_block`` rows each.
 
-    One small aggregate (minimum, maximum, count) is read back to size them.
+    One small aggregate (minimum, maximum, count) is read back to size them;
+    at most ``direct_limit`` rows in all means plain windows will do.
     """
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["lo"] is None:
-        return Blocks(0, 1)
+        return Blocks(0, 1, True)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     blocks = max(1, min(max_blocks, -(-n // rows_per_block)))
     width = max(1, -(-(hi - lo + 1) // blocks))
-    return Blocks(lo, width)
+    return Blocks(lo, width, n <= direct_limit)
 
 
 def with_block(df: DataFrame, order: str, blocks: Blocks) -> DataFrame:
@@ -69,6 +82,12 @@ def running_sums(
     """
     agg = {"sum": F.sum, "min": F.min}[how]
     blocks = blocks or plan_blocks(df, order)
+    if blocks.direct:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        out = df
+        for name, expr in values.items():
+            out = out.withColumn(name, agg(F.coalesce(expr, F.lit(0)) if how == "sum" else expr).over(w))
+        return out
     staged = with_block(df, order, blocks)
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", F.coalesce(expr, F.lit(0)) if how == "sum" else expr)
@@ -115,8 +134,11 @@ def running_last(
     before the row).
     """
     blocks = blocks or plan_blocks(df, order)
-    staged = with_block(df, order, blocks)
     end = 0 if inclusive else -1
+    if blocks.direct:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
+    staged = with_block(df, order, blocks)
     inner = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     staged = staged.withColumn("_in_last", F.last(value, ignorenulls=True).over(inner))
     summary = (

@@ -248,8 +248,10 @@ def set_item_status(lines: DataFrame, line_requests: DataFrame) -> tuple[DataFra
 def set_item_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, result = set_item_status(t.lines, t.line_requests)
+    changed = after.join(result.where(F.col("outcome") == ACCEPTED).select(F.col("item_id").alias("id")).distinct(),
+                         "id", "left_semi")
     out = publish(spark, job_folder(spark, "set_item_status"),
-                  {"order_lines": after, "outcomes": result, "rejected": _rejected(result)})
+                  {"order_lines_changed": changed, "outcomes": result, "rejected": _rejected(result)})
     return out["outcomes"]
 
 

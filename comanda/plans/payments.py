@@ -81,7 +81,7 @@ def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = t.orders
     paid = acc.select("order_id", "ts")
-    joined = orders.join(paid, orders["id"] == paid["order_id"], "left")
+    joined = orders.join(paid, orders["id"] == paid["order_id"], "inner")
     hit = F.col("ts").isNotNull()
     repl = {"status": F.lit("paid"), "closed_at": F.col("ts"), "updated_at": F.col("ts")}
     orders_after = joined.select(
@@ -93,8 +93,8 @@ def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "outcomes": result.select("seq", "outcome", "payment_id", "payment_number", "change_given"),
             "new_payments": new_payments,
-            "pos_orders": orders_after,
-            "dining_tables": freed_tables(t.tables, orders, acc.select("order_id", "seq", "ts")),
+            "pos_orders_changed": orders_after,
+            "dining_tables_changed": freed_tables(t.tables, orders, acc.select("order_id", "seq", "ts"), only_changed=True),
             "rejected": _rejected(result.select("seq", "outcome")),
         },
     )
@@ -129,7 +129,7 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = result.where(F.col("outcome") == ACCEPTED)
     payments = t.payments
     refunds = acc.select("payment_id", "ts", nullif_empty("notes").alias("_new_notes"))
-    joined = payments.join(refunds, payments["id"] == refunds["payment_id"], "left")
+    joined = payments.join(refunds, payments["id"] == refunds["payment_id"], "inner")
     hit = F.col("ts").isNotNull()
     repl = {
         "status": F.lit("refunded"),
@@ -143,7 +143,7 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("ts", "seq").alias("_ts")
     )
     orders = t.orders
-    joined = orders.join(reopened, orders["id"] == reopened["refund_order_id"], "left")
+    joined = orders.join(reopened, orders["id"] == reopened["refund_order_id"], "inner")
     hit = F.col("_ts").isNotNull()
     orders_after = joined.select(
         *[
@@ -160,8 +160,8 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "outcomes": result.select(
                 "seq", "outcome", F.col("refund_order_id").alias("order_id"), "order_status_after"
             ),
-            "pos_payments": payments_after,
-            "pos_orders": orders_after,
+            "pos_payments_changed": payments_after,
+            "pos_orders_changed": orders_after,
             "rejected": _rejected(result.select("seq", "outcome")),
         },
     )

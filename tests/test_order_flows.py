@@ -92,8 +92,13 @@ def test_stock_ledger_matches_loop_with_odd_rows(spark):
                       "quantity": rnd.randint(1, 9) if kind != "take" else None, "value": value})
     products = spark.createDataFrame([(k, v) for k, v in opening.items()], "id long, stock int")
     movements = spark.createDataFrame(moves, "product_id long, seq long, kind string, quantity int, value int")
-    got = {(r.product_id, r.seq): r.stock for r in flows.stock_ledger(products, movements).collect()}
-    assert got == seq.stock_ledger(opening, moves)
+    from comanda.operators.scan import plan_blocks
+
+    want = seq.stock_ledger(opening, moves)
+    for limit in (0, 10**9):
+        blocks = plan_blocks(movements, "seq", rows_per_block=200, direct_limit=limit)
+        got = {(r.product_id, r.seq): r.stock for r in flows.stock_ledger(products, movements, blocks).collect()}
+        assert got == want
 
 
 def test_stock_floor_example(spark):

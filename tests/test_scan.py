@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from comanda.operators import scan
 
 
@@ -17,10 +19,11 @@ def _frame(spark, n=3000, seed=7):
     return rows, spark.createDataFrame(rows, "k long, seq long, v long")
 
 
-def test_running_sums_and_last_match_a_loop(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10**9])
+def test_running_sums_and_last_match_a_loop(spark, direct_limit):
     rows, df = _frame(spark)
-    blocks = scan.plan_blocks(df, "seq", rows_per_block=97)
-    assert blocks.width < 5 * 3000
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=97, direct_limit=direct_limit)
+    assert blocks.width < 5 * 3000 and blocks.direct == (direct_limit > 0)
     got = scan.running_sums(df, ["k"], "seq", {"s": df["v"]}, blocks)
     got = scan.running_sums(got, ["k"], "seq", {"m": got["v"]}, blocks, how="min")
     got = scan.running_last(got, ["k"], "seq", "v", "last_in", True, blocks)
@@ -36,7 +39,9 @@ def test_running_sums_and_last_match_a_loop(spark):
         assert got[(k, seq)] == (sums[k], mins.get(k), last.get(k), before)
 
 
-def test_gapless_rank(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10**9])
+def test_gapless_rank(spark, direct_limit):
     rows, df = _frame(spark, 2000, 3)
-    got = scan.gapless_rank(df, "seq", "r", scan.plan_blocks(df, "seq", rows_per_block=50)).collect()
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=50, direct_limit=direct_limit)
+    got = scan.gapless_rank(df, "seq", "r", blocks).collect()
     assert sorted((r.seq, r.r) for r in got) == [(s, i + 1) for i, s in enumerate(sorted(r[1] for r in rows))]
