@@ -34,8 +34,16 @@ def latest_rows_where(df: DataFrame, condition, key: str = "id", version: str =
     so dropping it early is exact.  Copies of the current row are collapsed
     on the join's own partitioning, without another shuffle.
     """
+    return latest_rows_among(df, df.where(condition), key, version)
+
+
+def latest_rows_among(df: DataFrame, candidates: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """The current rows of ``df`` that are among ``candidates`` (rows of ``df`` selected by any means).
+
+    The newest version per key is found over all of ``df`` from its two
+    narrow columns; only the candidate rows are read in full.
+    """
     newest = df.groupBy(key).agg(F.max(version).alias("_newest"))
-    candidates = df.where(condition)
     matched = candidates.join(
         newest.withColumnRenamed(key, "_newest_key"),
         (F.col(key) == F.col("_newest_key")) & (F.col(version) == F.col("_newest")),

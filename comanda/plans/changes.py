@@ -25,7 +25,7 @@ from comanda import schemas
 from comanda.functions.text import char_length, fold_key, is_blank, lenient_int
 from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.common import Tables
-from comanda.session import job_folder
+from comanda.session import job_folder, materialize
 from comanda.sources.storage import publish
 
 ACCEPTED = "accepted"
@@ -247,7 +247,8 @@ def set_item_status(lines: DataFrame, line_requests: DataFrame) -> tuple[DataFra
 
 def set_item_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    after, result = set_item_status(t.lines, t.line_requests)
+    touched = t.line_requests.where(F.col("kind") == "set_status").select("item_id")
+    after, result = set_item_status(materialize(t.current_for("order_lines", id=touched)), t.line_requests)
     changed = after.join(result.where(F.col("outcome") == ACCEPTED).select(F.col("item_id").alias("id")).distinct(),
                          "id", "left_semi")
     out = publish(spark, job_folder(spark, "set_item_status"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators.latest import latest_rows_where
+from comanda.operators.latest import latest_rows_among, latest_rows_where
 from comanda.session import use_utc
 from comanda.sources.tables import current, read_raw
 
@@ -36,6 +36,24 @@ class Tables:
             return latest_rows_where(self.raw(name), condition)
         return current(self.spark, self.data_dir, name).where(condition)
 
+    def current_for(self, name: str, **keys: DataFrame) -> DataFrame:
+        """Current rows of ``name`` whose column ``c`` holds a value of ``keys[c]`` (any of them).
+
+        For jobs that touch few rows of a large table: each key frame has
+        one column of wanted values; only matching rows are read in full.
+        """
+        raw = self.raw(name)
+        parts = []
+        for column, values in keys.items():
+            wanted = values.select(F.col(values.columns[0]).alias("_wanted")).where("_wanted is not null").distinct()
+            parts.append(raw.join(wanted, raw[column] == wanted["_wanted"], "left_semi"))
+        candidates = parts[0]
+        for part in parts[1:]:
+            candidates = candidates.unionByName(part)
+        if name in schemas.VERSIONED:
+            return latest_rows_among(raw, candidates)
+        return candidates.dropDuplicates(["id"])
+
     def raw(self, name: str) -> DataFrame:
         """The export as read, all versions included (cheap for counts and maxima of ids)."""
         return read_raw(self.spark, self.data_dir, name)

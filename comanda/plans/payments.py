@@ -69,7 +69,9 @@ def settle_payments(
 def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     stats = _scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
-    result = materialize(settle_payments(t.payment_requests, t.orders, t.payments, (stats["max_id"], stats["n"])))
+    touched = t.payment_requests.where(F.col("kind") == "pay").select("order_id")
+    orders = materialize(t.current_for("pos_orders", id=touched))
+    result = materialize(settle_payments(t.payment_requests, orders, t.payments, (stats["max_id"], stats["n"])))
     acc = result.where(F.col("outcome") == ACCEPTED)
     new_payments = acc.select(
         F.col("payment_id").alias("id"), "order_id", "payment_number", F.col("_method").alias("method"), "amount_paid",
@@ -79,7 +81,6 @@ def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
         nullif_empty("notes").alias("notes"), F.col("ts").alias("paid_at"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    orders = t.orders
     paid = acc.select("order_id", "ts")
     joined = orders.join(paid, orders["id"] == paid["order_id"], "inner")
     hit = F.col("ts").isNotNull()
@@ -125,9 +126,11 @@ def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: Da
 
 def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result = materialize(refund_payments(t.payment_requests, t.payments, t.orders))
+    refunds_log = t.payment_requests.where(F.col("kind") == "refund")
+    payments = materialize(t.current_for("pos_payments", id=refunds_log.select("payment_id")))
+    orders = materialize(t.current_for("pos_orders", id=payments.select("order_id")))
+    result = materialize(refund_payments(t.payment_requests, payments, orders))
     acc = result.where(F.col("outcome") == ACCEPTED)
-    payments = t.payments
     refunds = acc.select("payment_id", "ts", nullif_empty("notes").alias("_new_notes"))
     joined = payments.join(refunds, payments["id"] == refunds["payment_id"], "inner")
     hit = F.col("ts").isNotNull()
@@ -142,7 +145,6 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = acc.where(F.col("order_status_after").isNotNull()).groupBy("refund_order_id").agg(
         F.max_by("ts", "seq").alias("_ts")
     )
-    orders = t.orders
     joined = orders.join(reopened, orders["id"] == reopened["refund_order_id"], "inner")
     hit = F.col("_ts").isNotNull()
     orders_after = joined.select(
