@@ -25,7 +25,7 @@ from comanda import schemas
 from comanda.functions.text import char_length, fold_key, is_blank, lenient_int
 from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.common import Tables
-from comanda.session import job_folder, materialize
+from comanda.session import cleans_intermediates, job_folder, materialize
 from comanda.sources.storage import publish
 
 ACCEPTED = "accepted"
@@ -245,6 +245,7 @@ def set_item_status(lines: DataFrame, line_requests: DataFrame) -> tuple[DataFra
     return after, result
 
 
+@cleans_intermediates
 def set_item_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     touched = t.line_requests.where(F.col("kind") == "set_status").select("item_id")

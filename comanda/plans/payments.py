@@ -20,7 +20,7 @@ from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.changes import ACCEPTED, _rejected, outcome, with_target
 from comanda.plans.common import Tables
 from comanda.plans.orders import _scalars, freed_tables
-from comanda.session import job_folder, materialize
+from comanda.session import cleans_intermediates, job_folder, materialize
 from comanda.sources.storage import publish
 
 
@@ -66,6 +66,7 @@ def settle_payments(
     return req.withColumn("change_given", change)
 
 
+@cleans_intermediates
 def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     stats = _scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
@@ -124,6 +125,7 @@ def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: Da
     return req.select("*", F.col("_t_order_id").alias("refund_order_id"), after.alias("order_status_after"))
 
 
+@cleans_intermediates
 def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     refunds_log = t.payment_requests.where(F.col("kind") == "refund")

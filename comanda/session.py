@@ -8,6 +8,7 @@ required, and only a single-machine session may fall back to a temporary one.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -53,9 +54,40 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/comanda/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)
 
 
+_SCOPES: list[list[str]] = []
+
+
+def cleans_intermediates(job):
+    """Delete, when ``job`` returns, the intermediate copies it materialized.
+
+    For jobs whose result is read from tables they published: those do not
+    depend on the intermediates, which are removed -- only folders written by
+    this run of the job.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        _SCOPES.append([])
+        try:
+            result = job(spark, *args, **kwargs)
+        finally:
+            made = _SCOPES.pop()
+        if made:
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            for path in made:
+                hpath = jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(conf).delete(hpath, True)
+        return result
+
+    return run
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/comanda/{job}/{uuid.uuid4().hex}"
