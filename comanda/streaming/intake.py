@@ -68,6 +68,10 @@ def stream_order_intake(
         )
         table_occupancy(tables_before, occupy).write.mode("overwrite").parquet(f"{root}/tables/batch={batch_id}")
         lines.write.mode("overwrite").parquet(f"{root}/new_order_lines/batch={batch_id}")
+        result.where(F.col("outcome") == ACCEPTED).select(
+            F.col("order_id").alias("id"), "order_number", "table_id", "customer_name", "customer_count", "type",
+            F.lit("open").alias("status"), "notes", "subtotal", "tax_amount", "total", F.col("ts").alias("created_at"),
+        ).write.mode("overwrite").parquet(f"{root}/new_orders/batch={batch_id}")
         result.select("seq", "outcome", "order_id", "order_number", "subtotal", "tax_amount", "total").write.mode(
             "overwrite"
         ).parquet(f"{outcomes_path}/batch={batch_id}")
