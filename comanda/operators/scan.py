@@ -9,10 +9,10 @@ block summaries of a key -- at most ``max_blocks`` rows per key -- are scanned
 to get what every block starts from.  The result is joined back on
 (key, block).
 
-Block boundaries are a pure function of the order column (equal-width ranges
-between its minimum and maximum), so a recomputed task after an executor
-loss sees the same blocks.  The order column is expected to be unique within
-a key and roughly dense, as request sequence numbers are.
+Block boundaries are approximate quantiles of the order column, fixed when
+the scan is planned, so blocks hold about equal numbers of rows however the
+values are spread, and a recomputed task after an executor loss sees the
+same blocks.  The order column must be unique within a key.
 
 Sizing the blocks counts the rows.  When the whole input is below
 ``direct_limit`` rows, the scans use one plain window per key instead: with
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,12 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Blocks:
-    low: int
-    width: int
+    splits: tuple[float, ...]
     direct: bool = False
 
     def scaled(self, factor: int) -> "Blocks":
         """The same blocks for an order column multiplied by ``factor``."""
-        return Blocks(self.low * factor, self.width * factor, self.direct)
+        return Blocks(tuple(s * factor for s in self.splits), self.direct)
 
 
 def plan_blocks(
@@ -48,22 +48,27 @@ def plan_blocks(
     max_blocks: int = 4096,
     direct_limit: int = 2_000_000,
 ) -> Blocks:
-    """Equal-width ranges of ``order`` holding about ``rows_per_block`` rows each.
+    """Ranges of ``order`` holding about ``rows_per_block`` rows each.
 
-    One small aggregate (minimum, maximum, count) is read back to size them;
-    at most ``direct_limit`` rows in all means plain windows will do.
+    The row count is read back first; at most ``direct_limit`` rows in all
+    means plain windows will do.  Otherwise the range boundaries are
+    approximate quantiles (at most ``max_blocks`` of them) of ``order``.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["lo"] is None:
-        return Blocks(0, 1, True)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    n = df.select(order).where(F.col(order).isNotNull()).count()
+    if n <= direct_limit:
+        return Blocks((), True)
     blocks = max(1, min(max_blocks, -(-n // rows_per_block)))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return Blocks(lo, width, n <= direct_limit)
+    probabilities = [i / blocks for i in range(1, blocks)]
+    cuts = df.approxQuantile(order, probabilities, 1.0 / (4 * blocks)) if probabilities else []
+    return Blocks(tuple(sorted(set(float(c) for c in cuts))), False)
 
 
 def with_block(df: DataFrame, order: str, blocks: Blocks) -> DataFrame:
-    return df.withColumn(BLOCK, F.floor((F.col(order) - F.lit(blocks.low)) / F.lit(blocks.width)).cast("long"))
+    """The block number of each row: how many boundaries lie at or below its order value."""
+    splits = [float("-inf"), *blocks.splits, float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_block_of", outputCol=BLOCK, handleInvalid="keep")
+    staged = bucketizer.transform(df.withColumn("_block_of", F.col(order).cast("double")))
+    return staged.withColumn(BLOCK, F.col(BLOCK).cast("long")).drop("_block_of")
 
 
 def running_sums(

@@ -23,7 +23,8 @@ def _frame(spark, n=3000, seed=7):
 def test_running_sums_and_last_match_a_loop(spark, direct_limit):
     rows, df = _frame(spark)
     blocks = scan.plan_blocks(df, "seq", rows_per_block=97, direct_limit=direct_limit)
-    assert blocks.width < 5 * 3000 and blocks.direct == (direct_limit > 0)
+    assert blocks.direct == (direct_limit > 0)
+    assert blocks.direct or len(blocks.splits) > 10
     got = scan.running_sums(df, ["k"], "seq", {"s": df["v"]}, blocks)
     got = scan.running_sums(got, ["k"], "seq", {"m": got["v"]}, blocks, how="min")
     got = scan.running_last(got, ["k"], "seq", "v", "last_in", True, blocks)
@@ -45,3 +46,14 @@ def test_gapless_rank(spark, direct_limit):
     blocks = scan.plan_blocks(df, "seq", rows_per_block=50, direct_limit=direct_limit)
     got = scan.gapless_rank(df, "seq", "r", blocks).collect()
     assert sorted((r.seq, r.r) for r in got) == [(s, i + 1) for i, s in enumerate(sorted(r[1] for r in rows))]
+
+
+def test_blocks_stay_balanced_when_order_values_cluster(spark):
+    # Made-up sequence numbers: two dense runs very far apart.
+    seqs = list(range(1, 1501)) + list(range(10**12, 10**12 + 1500))
+    df = spark.createDataFrame([(s % 3, s, 1) for s in seqs], "k long, seq long, v long")
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=100, direct_limit=0)
+    sizes = [r["count"] for r in scan.with_block(df, "seq", blocks).groupBy(scan.BLOCK).count().collect()]
+    assert max(sizes) <= 3 * 100
+    got = {r.seq: r.r for r in scan.gapless_rank(df, "seq", "r", blocks).collect()}
+    assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
