@@ -175,3 +175,35 @@ def forecast_product_demand(
 def forecast_product_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return forecast_product_demand(t.lines, t.products)
+
+
+def days_of_cover(lines: DataFrame, products: DataFrame, as_of=None, days: int = 28) -> DataFrame:
+    """Days of stock left per active tracked product at the recent daily sales rate.
+
+    The rate is the units sold (non-cancelled lines) over the ``days`` days
+    up to ``as_of`` (default: the last date with sales) divided by ``days``.
+    ``days_of_cover`` is null when nothing sold in that window (no rate to
+    run out at); stock at or below zero gives zero days.
+    """
+    daily = product_daily_sales(lines).select("product_id", "sale_date", "units")
+    if as_of is None:
+        as_of = daily.agg(F.max("sale_date")).first()[0]
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
+    start = as_of - dt.timedelta(days=days - 1)
+    rate = (
+        daily.where(F.col("sale_date").between(F.lit(start), F.lit(as_of)))
+        .groupBy("product_id")
+        .agg((F.sum("units") / F.lit(days)).alias("daily_units"))
+    )
+    tracked = products.where(F.col("is_active").eqNullSafe(F.lit(True)) & F.col("stock").isNotNull()).select(
+        F.col("id").alias("product_id"), "name", "stock", "min_stock"
+    )
+    out = tracked.join(rate, "product_id", "left").withColumn("daily_units", F.coalesce("daily_units", F.lit(0.0)))
+    cover = F.when(F.col("daily_units") > 0, F.greatest(F.col("stock"), F.lit(0)) / F.col("daily_units"))
+    return out.select("product_id", "name", "stock", "min_stock", F.col("daily_units").cast("double"),
+                      cover.cast("double").alias("days_of_cover"))
+
+
+def days_of_cover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return days_of_cover(t.lines, t.products)

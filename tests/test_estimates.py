@@ -81,3 +81,18 @@ def test_forecast_beats_the_zero_baseline_on_a_held_out_week(spark):
     weekly = joined.groupBy("product_id").agg(F.sum("forecast_units").alias("f"), F.sum("units").alias("u"))
     row = weekly.agg(F.avg(F.abs(F.col("f") - F.col("u"))).alias("mae"), F.avg(F.abs("u")).alias("zero_mae")).first()
     assert row.mae < row.zero_mae
+
+
+def test_days_of_cover_against_a_direct_count(spark):
+    t = Tables(spark, data_dir("odd"))
+    got = {r.product_id: r for r in estimates.days_of_cover(t.lines, t.products, as_of="2024-12-31").collect()}
+    start = dt.date(2024, 12, 4)
+    sold = {}
+    for r in t.lines.where("status <> 'cancelled'").select("product_id", F.to_date("created_at").alias("d"), "quantity").collect():
+        if start <= r.d <= dt.date(2024, 12, 31):
+            sold[r.product_id] = sold.get(r.product_id, 0) + r.quantity
+    for p in t.products.where("is_active and stock is not null").collect():
+        rate = sold.get(p.id, 0) / 28
+        want = None if rate <= 0 else max(p.stock, 0) / rate
+        assert got[p.id].days_of_cover == pytest.approx(want) if want is not None else got[p.id].days_of_cover is None
+    assert all(r.product_id in {p.id for p in t.products.where("is_active and stock is not null").collect()} for r in got.values())
