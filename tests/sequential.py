@@ -370,3 +370,196 @@ def stock_ledger(opening, movements):
         stock[p] = s
         out[(p, m["seq"])] = s
     return out
+
+
+# ---------------------------------------------------------------- the whole replay
+
+
+def replay(state, logs, counters, patch_kinds):
+    """Apply every request of every log in seq order to ``state`` (dicts of rows by id).
+
+    ``counters`` holds the largest order, line and payment ids and the
+    numbers of existing orders and payments.  Returns the outcome per seq.
+    """
+    orders, lines, pays = state["orders"], state["lines"], state["payments"]
+    products, tables, cats, staff = state["products"], state["tables"], state["categories"], state["staff"]
+    c = dict(counters)
+    out = {}
+
+    def live_total(order_id):
+        total = sum((ln["subtotal"] for ln in lines.values()
+                     if ln["order_id"] == order_id and ln["status"] is not None and ln["status"] != "cancelled"), Decimal(0))
+        o = orders[order_id]
+        o["subtotal"], o["tax_amount"] = total, tax(total)
+        o["total"] = total + tax(total)
+        return total
+
+    def sell(product_id, qty):
+        p = products.get(product_id)
+        if p is not None and p["stock"] is not None:
+            p["stock"] = max(0, p["stock"] - qty)
+
+    def free_table(order):
+        if order["table_id"] is not None and order["table_id"] in tables:
+            tables[order["table_id"]]["status"] = "available"
+
+    events = sorted(((q["seq"], name, q) for name, rows in logs.items() for q in rows), key=lambda e: e[0])
+    for seq, log, q in events:
+        if log == "order_requests":
+            items = q["items"] or []
+            table_id = q["table_id"] or None
+            kind = q["type"] if q["type"] not in (None, "") else "dine_in"
+            if not items:
+                out[seq] = "empty_order"
+            elif any(i["product_id"] not in products or products[i["product_id"]]["is_available"] is False for i in items):
+                out[seq] = "product_unavailable"
+            elif any(i["quantity"] is None or i["quantity"] < 1 for i in items) or kind not in (
+                "dine_in", "takeout", "delivery") or (table_id is not None and table_id not in tables):
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                c["order_id"] += 1
+                c["orders"] += 1
+                oid = c["order_id"]
+                orders[oid] = {"id": oid, "status": "open", "table_id": table_id, "closed_at": None, "total": None}
+                for i in items:
+                    c["line_id"] += 1
+                    p = products[i["product_id"]]
+                    lines[c["line_id"]] = {"id": c["line_id"], "order_id": oid, "product_id": p["id"], "quantity": i["quantity"],
+                                           "subtotal": p["price"] * i["quantity"], "status": "pending"}
+                    sell(p["id"], i["quantity"])
+                live_total(oid)
+                if table_id is not None:
+                    tables[table_id]["status"] = "occupied"
+        elif log == "line_requests" and q["kind"] == "add":
+            o, p = orders.get(q["order_id"]), products.get(q["product_id"])
+            if o is None:
+                out[seq] = "not_found"
+            elif o["status"] in ("paid", "cancelled"):
+                out[seq] = "order_closed"
+            elif p is None or p["is_available"] is False:
+                out[seq] = "product_unavailable"
+            elif q["quantity"] is None or q["quantity"] < 1:
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                c["line_id"] += 1
+                lines[c["line_id"]] = {"id": c["line_id"], "order_id": o["id"], "product_id": p["id"], "quantity": q["quantity"],
+                                       "subtotal": p["price"] * q["quantity"], "status": "pending"}
+                sell(p["id"], q["quantity"])
+                live_total(o["id"])
+        elif log == "line_requests" and q["kind"] == "remove":
+            item = lines.get(q["item_id"])
+            if q["order_id"] not in orders or item is None or item["order_id"] != q["order_id"]:
+                out[seq] = "not_found"
+            else:
+                out[seq] = "accepted"
+                item["status"] = "cancelled"
+                p = products.get(item["product_id"])
+                if p is not None and p["stock"] is not None:
+                    p["stock"] += item["quantity"]
+                live_total(q["order_id"])
+        elif log == "line_requests":
+            item = lines.get(q["item_id"])
+            if item is None:
+                out[seq] = "not_found"
+            elif q["status"] not in LINE_STATUSES:
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                item["status"] = q["status"]
+        elif log == "status_requests" and q["target"] == "order":
+            o = orders.get(q["target_id"])
+            if o is None:
+                out[seq] = "not_found"
+            elif q["status"] not in ORDER_STATUSES:
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                o["status"] = q["status"]
+                if q["status"] in ("paid", "cancelled"):
+                    o["closed_at"] = q["ts"]
+                    free_table(o)
+        elif log == "status_requests":
+            tb = tables.get(q["target_id"])
+            if tb is None:
+                out[seq] = "not_found"
+            elif q["status"] not in TABLE_STATUSES:
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                tb["status"] = q["status"]
+        elif log == "payment_requests" and q["kind"] == "pay":
+            o = orders.get(q["order_id"])
+            method = q["method"] if q["method"] is not None else "cash"
+            if o is None:
+                out[seq] = "not_found"
+            elif o["status"] == "paid":
+                out[seq] = "already_paid"
+            elif o["status"] == "cancelled":
+                out[seq] = "order_cancelled"
+            elif q["amount_paid"] is None or (o["total"] is not None and q["amount_paid"] < o["total"]):
+                out[seq] = "insufficient_amount"
+            elif method not in ("cash", "card", "transfer", "mixed"):
+                out[seq] = "invalid_value"
+            else:
+                out[seq] = "accepted"
+                c["payment_id"] += 1
+                c["payments"] += 1
+                pays[c["payment_id"]] = {"id": c["payment_id"], "order_id": o["id"], "status": "completed"}
+                o["status"], o["closed_at"] = "paid", q["ts"]
+                free_table(o)
+        elif log == "payment_requests":
+            p = pays.get(q["payment_id"])
+            if p is None:
+                out[seq] = "not_found"
+            elif p["status"] != "completed":
+                out[seq] = "not_completed"
+            else:
+                out[seq] = "accepted"
+                p["status"] = "refunded"
+                if p["order_id"] in orders:
+                    orders[p["order_id"]]["status"] = "open"
+        else:
+            target = {"table": tables, "category": cats, "product": products, "user": staff}[q["target"]]
+            row = target.get(q["target_id"])
+            changes = q["changes"] or {}
+            if row is None:
+                out[seq] = "not_found"
+            elif q["kind"] == "deactivate":
+                if q["target"] == "user" and row["role"] == "supervisor":
+                    out[seq] = "is_supervisor"
+                else:
+                    out[seq] = "accepted"
+                    row["is_active"] = False
+            elif q["kind"] == "toggle_availability":
+                out[seq] = "accepted"
+                row["is_available"] = not bool(row["is_available"])
+            elif q["kind"] == "set_stock":
+                new = {k: lenient(changes[k]) for k in ("stock", "min_stock") if k in changes}
+                if any(v is not None and v < 0 for v in new.values()):
+                    out[seq] = "invalid_value"
+                else:
+                    out[seq] = "accepted"
+                    row.update(new)
+            elif q["kind"] == "rename":
+                name = changes.get("name")
+                if name is not None and len(name) > 100:
+                    out[seq] = "invalid_value"
+                else:
+                    out[seq] = "accepted"
+                    if name:
+                        row["name"] = name
+            else:
+                table = {"table": "dining_tables", "category": "menu_categories", "product": "menu_products"}[q["target"]]
+                new, ok = dict(row), True
+                for k, v in changes.items():
+                    if k in patch_kinds[table]:
+                        good, typed = _cast(v, patch_kinds[table][k])
+                        ok, new[k] = ok and good, typed
+                if ok and row_ok(table, new, set(cats)):
+                    out[seq] = "accepted"
+                    row.update(new)
+                else:
+                    out[seq] = "invalid_value"
+    return out
