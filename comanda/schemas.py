@@ -185,3 +185,22 @@ ENUMS: dict[str, dict[str, tuple[str, ...]]] = {
 DEFAULT_CATEGORY_COLOR = "#6366f1"
 DEFAULT_TABLE_CAPACITY = 4
 DEFAULT_TAX_RATE = "0.12"
+
+# Column defaults of the declared model, used when an export lacks a column.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "menu_categories": {"color": "#6366f1", "is_active": True, "sort_order": 0},
+    "menu_products": {
+        "cost": "0.00", "is_available": True, "is_active": True, "preparation_time": 0, "sort_order": 0,
+    },
+    "dining_tables": {"capacity": 4, "status": "available", "is_active": True},
+    "staff_members": {"role": "empleado", "is_active": True},
+    "pos_orders": {
+        "customer_count": 1, "type": "dine_in", "status": "open", "subtotal": "0.00", "tax_amount": "0.00",
+        "discount_amount": "0.00", "total": "0.00",
+    },
+    "order_lines": {"quantity": 1, "status": "pending", "discount_amount": "0.00"},
+    "pos_payments": {
+        "method": "cash", "change_given": "0.00", "tip_amount": "0.00", "cash_amount": "0.00",
+        "card_amount": "0.00", "transfer_amount": "0.00", "status": "completed",
+    },
+}

@@ -37,3 +37,38 @@ def current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in schemas.VERSIONED:
         df = latest_rows(df)
     return df
+
+
+def conform_schema(df: DataFrame, name: str) -> DataFrame:
+    """Bring an export to the declared schema of table ``name``.
+
+    Declared columns that are present are cast with ``try_cast`` (a value
+    that does not cast becomes null; :func:`cast_failures` lists them);
+    missing columns get their declared default, or null; columns that are
+    not declared are dropped.  An explicit null stays null.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    defaults = schemas.DEFAULTS.get(name, {})
+    cols = []
+    for field in schemas.RAW_SCHEMAS[name].fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def cast_failures(df: DataFrame, name: str) -> DataFrame:
+    """Rows of an export whose non-null value of a declared column does not cast: ``table, id, column, rule``."""
+    from pyspark.sql import functions as F
+
+    checks = [
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+        for f in schemas.RAW_SCHEMAS[name].fields
+        if f.name in df.columns
+    ]
+    failed = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    return df.select(F.lit(name).alias("table"), F.col("id").try_cast("bigint").alias("id"),
+                     F.explode(failed).alias("column")).withColumn("rule", F.lit("cast"))
