@@ -37,10 +37,6 @@ def ts_lit(value: str | dt.datetime | dt.date) -> Column:
     return F.lit(to_instant(value).strftime("%Y-%m-%d %H:%M:%S.%fZ")).cast("timestamp")
 
 
-def date_lit(value: str | dt.datetime | dt.date) -> Column:
-    return F.lit(to_day(value).isoformat()).cast("date")
-
-
 def _add_months(day: dt.date, months: int) -> dt.date:
     total = day.year * 12 + (day.month - 1) + months
     return dt.date(total // 12, total % 12 + 1, 1)

@@ -71,7 +71,7 @@ def _apply_last(state: DataFrame, last: DataFrame, updates: dict[str, Column]) -
     return joined.select(*cols)
 
 
-def _rejected(outcomes: DataFrame) -> DataFrame:
+def rejected_only(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") != ACCEPTED)
 
 
@@ -97,7 +97,7 @@ def deactivate_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = deactivate_categories(t.categories, t.patch_requests)
     out = publish(spark, job_folder(spark, "deactivate_categories"),
-                  {"menu_categories": after, "rejected": _rejected(outcomes)})
+                  {"menu_categories": after, "rejected": rejected_only(outcomes)})
     return out["menu_categories"].select("id", "is_active", "updated_at")
 
 
@@ -109,7 +109,7 @@ def deactivate_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = deactivate_products(t.products, t.patch_requests)
     out = publish(spark, job_folder(spark, "deactivate_products"),
-                  {"menu_products": after, "rejected": _rejected(outcomes)})
+                  {"menu_products": after, "rejected": rejected_only(outcomes)})
     return out["menu_products"].select("id", "is_active", "is_available", "updated_at")
 
 
@@ -123,7 +123,7 @@ def deactivate_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = deactivate_users(t.staff, t.patch_requests)
     out = publish(spark, job_folder(spark, "deactivate_users"),
-                  {"staff_members": after, "outcomes": outcomes, "rejected": _rejected(outcomes)})
+                  {"staff_members": after, "outcomes": outcomes, "rejected": rejected_only(outcomes)})
     return out["outcomes"]
 
 
@@ -147,7 +147,7 @@ def toggle_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = toggle_availability(t.products, t.patch_requests)
     out = publish(spark, job_folder(spark, "toggle_availability"),
-                  {"menu_products": after, "rejected": _rejected(outcomes)})
+                  {"menu_products": after, "rejected": rejected_only(outcomes)})
     return out["menu_products"].select("id", "is_available", "updated_at")
 
 
@@ -185,7 +185,7 @@ def set_stock(products: DataFrame, patch_requests: DataFrame) -> tuple[DataFrame
 def set_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = set_stock(t.products, t.patch_requests)
-    out = publish(spark, job_folder(spark, "set_stock"), {"menu_products": after, "rejected": _rejected(outcomes)})
+    out = publish(spark, job_folder(spark, "set_stock"), {"menu_products": after, "rejected": rejected_only(outcomes)})
     return out["menu_products"].select("id", "stock", "min_stock", "updated_at")
 
 
@@ -208,7 +208,7 @@ def rename_users(staff: DataFrame, patch_requests: DataFrame) -> tuple[DataFrame
 def rename_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = rename_users(t.staff, t.patch_requests)
-    out = publish(spark, job_folder(spark, "rename_users"), {"staff_members": after, "rejected": _rejected(outcomes)})
+    out = publish(spark, job_folder(spark, "rename_users"), {"staff_members": after, "rejected": rejected_only(outcomes)})
     return out["staff_members"].select("id", "name", "updated_at")
 
 
@@ -228,7 +228,7 @@ def set_table_status(tables: DataFrame, status_requests: DataFrame) -> tuple[Dat
 def set_table_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     after, outcomes = set_table_status(t.tables, t.status_requests)
-    out = publish(spark, job_folder(spark, "set_table_status"), {"dining_tables": after, "rejected": _rejected(outcomes)})
+    out = publish(spark, job_folder(spark, "set_table_status"), {"dining_tables": after, "rejected": rejected_only(outcomes)})
     return out["dining_tables"].select("id", "status", "updated_at")
 
 
@@ -253,7 +253,7 @@ def set_item_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = after.join(result.where(F.col("outcome") == ACCEPTED).select(F.col("item_id").alias("id")).distinct(),
                          "id", "left_semi")
     out = publish(spark, job_folder(spark, "set_item_status"),
-                  {"order_lines_changed": changed, "outcomes": result, "rejected": _rejected(result)})
+                  {"order_lines_changed": changed, "outcomes": result, "rejected": rejected_only(result)})
     return out["outcomes"]
 
 
@@ -357,5 +357,5 @@ def run_creates(spark: SparkSession, job: str, created: DataFrame, columns: list
     """Write the accepted rows (as ``columns``) and the rejected requests; return outcomes."""
     rows = created.where(F.col("outcome") == ACCEPTED).select(*columns)
     outcomes = created.select("seq", "outcome", "id")
-    out = publish(spark, job_folder(spark, job), {"created": rows, "outcomes": outcomes, "rejected": _rejected(outcomes)})
+    out = publish(spark, job_folder(spark, job), {"created": rows, "outcomes": outcomes, "rejected": rejected_only(outcomes)})
     return out["outcomes"]

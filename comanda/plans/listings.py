@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda import schemas
 from comanda.functions.periods import to_day, to_instant, ts_lit
 from comanda.functions.text import fold_search
 from comanda.plans.common import Tables, is_true, prefixed
@@ -199,7 +200,7 @@ def order_detail_job(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
 
 def tables_with_current_order(tables: DataFrame, orders: DataFrame) -> DataFrame:
     """Each active table with its newest live order (latest created_at, then larger id)."""
-    live = orders.where(F.col("status").isin("open", "in_progress", "ready", "delivered") & F.col("table_id").isNotNull())
+    live = orders.where(F.col("status").isin(*schemas.LIVE_ORDER_STATUSES) & F.col("table_id").isNotNull())
     order_fields = [c for c in orders.columns if c != "table_id"]
     newest = live.groupBy("table_id").agg(
         F.max_by(F.struct(*order_fields), F.struct("created_at", "id")).alias("_order")

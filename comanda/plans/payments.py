@@ -17,9 +17,9 @@ from comanda import schemas
 from comanda.functions.numbering import document_number
 from comanda.functions.text import nullif_empty
 from comanda.operators.scan import gapless_rank, plan_blocks
-from comanda.plans.changes import ACCEPTED, _rejected, outcome, with_target
+from comanda.plans.changes import ACCEPTED, rejected_only, outcome, with_target
 from comanda.plans.common import Tables
-from comanda.plans.orders import _scalars, freed_tables
+from comanda.plans.orders import read_scalars, freed_tables
 from comanda.session import cleans_intermediates, job_folder, materialize
 from comanda.sources.storage import publish
 
@@ -53,7 +53,7 @@ def settle_payments(
     later = F.col("_found") & F.coalesce(F.col("seq") > F.col("_winner"), F.lit(False))
     req = req.withColumn("outcome", F.when(later, F.lit("already_paid")).otherwise(F.col("_own")))
     if bases is None:
-        stats = _scalars(payments, max_id=F.max("id"), n=F.count_distinct("id"))
+        stats = read_scalars(payments, max_id=F.max("id"), n=F.count_distinct("id"))
         bases = (stats["max_id"], stats["n"])
     accepted = req.where(F.col("outcome") == ACCEPTED).select("seq", "ts")
     ranked = gapless_rank(accepted, "seq", "_rank", plan_blocks(payment_requests, "seq")).select(
@@ -69,7 +69,7 @@ def settle_payments(
 @cleans_intermediates
 def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    stats = _scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
+    stats = read_scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
     touched = t.payment_requests.where(F.col("kind") == "pay").select("order_id")
     orders = materialize(t.current_for("pos_orders", id=touched))
     result = materialize(settle_payments(t.payment_requests, orders, t.payments, (stats["max_id"], stats["n"])))
@@ -97,7 +97,7 @@ def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "new_payments": new_payments,
             "pos_orders_changed": orders_after,
             "dining_tables_changed": freed_tables(t.tables, orders, acc.select("order_id", "seq", "ts"), only_changed=True),
-            "rejected": _rejected(result.select("seq", "outcome")),
+            "rejected": rejected_only(result.select("seq", "outcome")),
         },
     )
     return out["outcomes"]
@@ -166,7 +166,7 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
             "pos_payments_changed": payments_after,
             "pos_orders_changed": orders_after,
-            "rejected": _rejected(result.select("seq", "outcome")),
+            "rejected": rejected_only(result.select("seq", "outcome")),
         },
     )
     return out["outcomes"]

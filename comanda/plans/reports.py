@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda import schemas
 from comanda.functions.money import mean_half_up
 from comanda.functions.periods import between, period_bounds, to_day, to_instant, ts_lit
 from comanda.plans.common import Tables, is_true
@@ -338,7 +339,7 @@ def stale_open_orders(orders: DataFrame, tables: DataFrame, as_of="2025-01-01 00
     cutoff = to_instant(as_of) - dt.timedelta(hours=hours)
     as_of_ts = ts_lit(as_of)
     live = orders.where(
-        F.col("status").isin("open", "in_progress", "ready", "delivered") & (F.col("created_at") <= ts_lit(cutoff))
+        F.col("status").isin(*schemas.LIVE_ORDER_STATUSES) & (F.col("created_at") <= ts_lit(cutoff))
     )
     numbers = tables.select(F.col("id").alias("_table_id"), F.col("number").alias("table_number"))
     return live.join(numbers, live["table_id"] == numbers["_table_id"], "left").select(
@@ -356,7 +357,7 @@ def stale_open_orders(orders: DataFrame, tables: DataFrame, as_of="2025-01-01 00
 
 def stale_open_orders_job(spark: SparkSession, data_dir: str, as_of="2025-01-01 00:00:00", hours: int = 6) -> DataFrame:
     t = Tables(spark, data_dir)
-    live = t.current_where("pos_orders", F.col("status").isin("open", "in_progress", "ready", "delivered"))
+    live = t.current_where("pos_orders", F.col("status").isin(*schemas.LIVE_ORDER_STATUSES))
     return stale_open_orders(live, t.tables, as_of, hours)
 
 

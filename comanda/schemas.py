@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
 SUM_MONEY = T.DecimalType(20, 2)
-MEAN_MONEY = T.DecimalType(14, 6)
 
 
 _SIMPLE = {

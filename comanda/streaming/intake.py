@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from comanda import schemas
 from comanda.plans.changes import ACCEPTED
 from comanda.plans.common import Tables
-from comanda.plans.orders import _scalars, create_orders, stock_ledger, table_occupancy
+from comanda.plans.orders import read_scalars, create_orders, stock_ledger, table_occupancy
 from comanda.streaming.live import _committed_batches, _job_root, read_stream
 
 
@@ -34,7 +34,7 @@ def stream_order_intake(
     root = _job_root(spark, "stream_order_intake", root)
     t = Tables(spark, data_dir)
     products, orders, tables = t.products, t.orders, t.tables
-    stats = _scalars(t.raw("pos_orders"), max_id=F.max("id"), n=F.count_distinct("id"))
+    stats = read_scalars(t.raw("pos_orders"), max_id=F.max("id"), n=F.count_distinct("id"))
     outcomes_path = f"{root}/outcomes"
 
     def latest(folder: str, before: int, fallback: DataFrame) -> DataFrame:
