@@ -96,3 +96,12 @@ def test_days_of_cover_against_a_direct_count(spark):
         want = None if rate <= 0 else max(p.stock, 0) / rate
         assert got[p.id].days_of_cover == pytest.approx(want) if want is not None else got[p.id].days_of_cover is None
     assert all(r.product_id in {p.id for p in t.products.where("is_active and stock is not null").collect()} for r in got.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_days_of_cover_matches_reference_sql(spark, folder):
+    from comanda.plans.common import reference_sql
+    from helpers import assert_same
+
+    path = data_dir(folder)
+    assert_same(estimates.days_of_cover_job(spark, path), path, reference_sql("days_of_cover"))
