@@ -112,3 +112,14 @@ def publish(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> d
         df.write.mode("overwrite").parquet(path)
         out[name] = spark.read.parquet(path)
     return out
+
+
+def load_if_empty(spark: SparkSession, rows: DataFrame, target: str) -> bool:
+    """Write ``rows`` as the table at ``target`` only when it has no rows yet; return whether it loaded.
+
+    The emptiness check reads at most one row of the target.
+    """
+    empty = not path_exists(spark, target) or spark.read.parquet(target).limit(1).count() == 0
+    if empty:
+        write_table(rows, target)
+    return empty

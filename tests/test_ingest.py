@@ -81,3 +81,13 @@ def test_export_orders_json_one_document_per_order(spark):
     assert {"items", "table", "order_number"} <= set(parsed.columns)
     lines = Tables(spark, data_dir("odd")).lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     assert parsed.select(F.sum(F.size("items"))).first()[0] == lines.count()
+
+
+def test_load_if_empty_loads_once(spark):
+    from comanda.sources.storage import load_if_empty
+
+    target = os.path.join(tempfile.mkdtemp(), "menu")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    assert load_if_empty(spark, rows, target) is True
+    assert load_if_empty(spark, rows.limit(1), target) is False
+    assert spark.read.parquet(target).count() == 2
