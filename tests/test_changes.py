@@ -141,3 +141,29 @@ def test_patches_match_one_by_one(spark, folder, table, target, spec):
     assert {i: v for i, v in _by_id(after, cols).items() if i not in collided} == {
         i: v for i, v in model.items() if i not in collided
     }
+
+
+def test_collision_chain_is_resolved_to_the_end(spark):
+    from comanda import schemas
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
+    # Made-up tables and patches: table 2 takes 'B' then 'A'; table 3 takes 'b' (stored on 2 before the batch).
+    tables = spark.createDataFrame(
+        [(1, "A", "available", t0), (2, "B", "available", t0), (3, "C", "available", t0)],
+        "id long, number string, status string, updated_at timestamp",
+    )
+    for c in ("name", "section"):
+        tables = tables.withColumn(c, F.lit(None).cast("string"))
+    tables = tables.withColumn("capacity", F.lit(4)).withColumn("is_active", F.lit(True)).withColumn("created_at", F.lit(t0))
+    tables = tables.select(*[f.name for f in schemas.TABLES.fields])
+    reqs = spark.createDataFrame(
+        [(1, t0, "table", "patch", 3, {"number": "b"}), (2, t0, "table", "patch", 2, {"number": "a"})],
+        schemas.PATCH_REQUESTS,
+    )
+    after, outcomes = patches.patch_tables(tables, reqs)
+    got = {r.seq: r.outcome for r in outcomes.collect()}
+    numbers = {r.id: r.number for r in after.collect()}
+    folded = [seq.fold(n) for n in numbers.values()]
+    assert len(folded) == len(set(folded)), numbers
+    assert got[2] == "invalid_value"
