@@ -501,3 +501,51 @@ def product_margin_job(spark: SparkSession, data_dir: str, start=YEAR_START, end
     t = Tables(spark, data_dir)
     return product_margin(t.lines, t.products, start, end)
 
+
+
+def menu_engineering(
+    lines: DataFrame, products: DataFrame, start=YEAR_START, end=YEAR_END, popularity_factor: float = 0.7
+) -> DataFrame:
+    """Classify products sold in a period by popularity and unit margin within their category.
+
+    Per product: units and line revenue (non-cancelled lines), unit margin =
+    revenue / units - current cost.  A product is popular when its share of
+    its category's units is at least ``popularity_factor`` times an equal
+    share (1 / products sold in the category), and profitable when its unit
+    margin is at least the category's unit-weighted mean margin.  Classes:
+    star (popular, profitable), plowhorse (popular), puzzle (profitable),
+    dog (neither); null when the cost is unknown.  Lines are reduced to one
+    row per product before any join; category figures are one grouped
+    aggregate over those rows.
+    """
+    sold = _sales_per_product(_live_lines(lines).where(between("created_at", start, end))).where(F.col("units") > 0)
+    items = sold.join(
+        products.select(F.col("id").alias("product_id"), "name", "category_id", "cost"), "product_id"
+    ).withColumn("unit_margin", (F.col("revenue") / F.col("units") - F.col("cost")).cast("decimal(20,2)"))
+    per_category = items.groupBy("category_id").agg(
+        F.sum("units").alias("_cat_units"),
+        F.count(F.lit(1)).alias("_cat_items"),
+        (F.sum(F.col("unit_margin") * F.col("units")) / F.sum(F.when(F.col("unit_margin").isNotNull(), F.col("units"))))
+        .alias("_cat_margin"),
+    )
+    joined = items.join(per_category, "category_id")
+    share = F.col("units") / F.col("_cat_units")
+    popular = share >= F.lit(popularity_factor) / F.col("_cat_items")
+    profitable = F.col("unit_margin") >= F.col("_cat_margin")
+    klass = (
+        F.when(F.col("unit_margin").isNull(), F.lit(None))
+        .when(popular & profitable, F.lit("star"))
+        .when(popular, F.lit("plowhorse"))
+        .when(profitable, F.lit("puzzle"))
+        .otherwise(F.lit("dog"))
+    )
+    return joined.select(
+        "product_id", "name", "category_id", F.col("units").cast("long").alias("units"),
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"), "unit_margin",
+        share.cast("double").alias("popularity_share"), klass.alias("menu_class"),
+    )
+
+
+def menu_engineering_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return menu_engineering(t.lines, t.products, start, end)

@@ -70,3 +70,42 @@ def test_summary_report_parts_match_the_single_reports(spark, period):
     )
     hours = [x.hour for x in row[0].orders_by_hour]
     assert hours == sorted(hours)
+
+
+def test_menu_engineering_against_a_direct_computation(spark):
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from comanda.plans.common import Tables
+
+    t = Tables(spark, data_dir("odd"))
+    got = {r.product_id: r for r in reports.menu_engineering(t.lines, t.products).collect()}
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    sums = {}
+    for r in t.lines.where("status <> 'cancelled'").select("product_id", "quantity", "subtotal", "created_at").collect():
+        if lo <= r.created_at <= hi:
+            u, v = sums.get(r.product_id, (0, Decimal(0)))
+            sums[r.product_id] = (u + r.quantity, v + r.subtotal)
+    products = {p.id: p for p in t.products.collect()}
+    items = {p: s for p, s in sums.items() if p in products and s[0] > 0}
+    margin = {}
+    for p, (u, v) in items.items():
+        cost = products[p].cost
+        margin[p] = None if cost is None else (v / u - cost).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert set(got) == set(items)
+    for p, (u, v) in items.items():
+        cat = products[p].category_id
+        peers = [q for q in items if products[q].category_id == cat]
+        cat_units = sum(items[q][0] for q in peers)
+        known = [q for q in peers if margin[q] is not None]
+        cat_margin = sum(float(margin[q]) * items[q][0] for q in known) / sum(items[q][0] for q in known) if known else None
+        popular = u / cat_units >= 0.7 / len(peers)
+        if margin[p] is None:
+            want = None
+        else:
+            profitable = float(margin[p]) >= cat_margin - 1e-9
+            want = {(True, True): "star", (True, False): "plowhorse", (False, True): "puzzle", (False, False): "dog"}[(popular, profitable)]
+        assert got[p].menu_class == want, p
+        assert got[p].units == u and got[p].unit_margin == margin[p]
