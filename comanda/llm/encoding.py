@@ -22,8 +22,10 @@ _WORDS = re.compile(f"[^{_SPACE}]+")
 #: A word with the one space before it; all but the last of a run of white space; any single white space.
 _SPACED_WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
-#: Distinct units kept per Python worker, about 150 bytes each; beyond that the store starts anew.
-MAX_UNITS = 600_000
+#: Distinct units kept per Python worker, about 180 bytes each; beyond that the store starts anew.
+MAX_UNITS = 2_500_000
+#: New units encoded in one call.
+UNITS_AT_ONCE = 500
 
 
 class UnitEncoder:
@@ -32,11 +34,15 @@ class UnitEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_space = len(self.tokenizer.encode("a  b", add_special_tokens=False).ids) > len(
-            self.tokenizer.encode("a b", add_special_tokens=False).ids
-        )
+        self.keeps_space = len(self._ids("a  b")) > len(self._ids("a b"))
+        # What stands between units that are encoded together, and its single id.
+        self.bar = "\n" if self.keeps_space else "\0"
+        self.bar_id = self._ids(self.bar)
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def units(self, text: str) -> list[str]:
         if self.keeps_space:
             return _SPACED_WORDS.findall(text)
@@ -44,15 +50,42 @@ class UnitEncoder:
 
     def encode(self, text: str) -> bytes:
         units, known = self.units(text), self.known
-        new = list(set(units).difference(known))
+        if len(known) > MAX_UNITS:
+            known.clear()
+        new = set(units).difference(known)
         if new:
-            if len(known) > MAX_UNITS:
-                known.clear()
-                new = list(set(units))
-            for unit, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[unit] = np.array(coded.ids, dtype="<u4").tobytes()
+            self._learn(new)
         return b"".join(map(known.__getitem__, units))
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new units; points after a letter are always tokens of their own, and so are learnt once."""
+        cut = {}
+        for unit in new:
+            word = unit.rstrip(".,;:!?")
+            if len(word) < len(unit) and word.lower()[-1:].isalpha():
+                cut[unit] = word, unit[len(word) :]
+        whole = new.difference(cut).union(*cut.values()) if cut else new
+        alone, plain = [], []
+        for unit in whole.difference(self.known):
+            (alone if self.bar in unit or unit.isspace() or len(self.bar_id) != 1 else plain).append(unit)
+        for low in range(0, len(plain), UNITS_AT_ONCE):
+            some = plain[low : low + UNITS_AT_ONCE]
+            text = self.bar.join(some) if self.keeps_space else f" {self.bar} ".join(some)
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array(coded.ids, dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == self.bar_id[0]), len(ids)) * 4
+            raw, start = ids.tobytes(), 0
+            if len(ends) != len(some):
+                alone += some
+                continue
+            for unit, end in zip(some, ends.tolist()):
+                self.known[unit] = raw[start:end]
+                start = end + 4
+        for unit in alone:
+            self.known[unit] = np.array(self._ids(unit), dtype="<u4").tobytes()
+        for unit, (word, points) in cut.items():
+            self.known[unit] = self.known[word] + self.known[points]
+
 
 @lru_cache(maxsize=2)
 def unit_encoder(path: str) -> UnitEncoder:

@@ -36,7 +36,7 @@ MARK = chr(0x2581)
 #: A word with the marks before it, a line break, or marks that end a line.
 _UNITS = re.compile(f"{MARK}*[^{MARK}\n]+|\n|{MARK}+")
 #: Paths and weights kept per Python worker before each store starts anew.
-MAX_UNITS, MAX_WEIGHTS = 600_000, 2_000_000
+MAX_UNITS, MAX_WEIGHTS = 2_000_000, 1_000_000
 
 
 class PieceTransducer:
