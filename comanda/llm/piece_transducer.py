@@ -173,7 +173,7 @@ def encoding_digests(docs: DataFrame, model: str) -> DataFrame:
         machine = transducer(model)
         for batch in batches:
             counts, sums, same = [], [], []
-            for text in map(pa.Scalar.as_py, batch.column(1)):
+            for text in (t.as_py() for t in batch.column(1)):
                 ids = machine.encode(text)
                 counts.append(len(ids) // 4)
                 sums.append(zlib.crc32(ids))

@@ -104,7 +104,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         store.create_dir(root)
         name, n = f"{uuid.uuid4().hex}.warc.zst", 0
         dictionary = train(samples)
-        with store.open_output_stream(f"{root}/{name}") as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             if dictionary:
                 data = dictionary.as_bytes()
                 out.write(struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data)
@@ -169,7 +169,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
         rows, size = [], 0
         for path in (p.as_py() for batch in batches for p in batch.column(0)):
             store, at = fs.FileSystem.from_uri(path)
-            with store.open_input_stream(at) as stream:
+            with store.open_input_stream(at, compression=None) as stream:
                 for data in iter_records(stream):
                     rows.append(parse(data))
                     size += len(data) if payloads else 200
