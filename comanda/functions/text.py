@@ -4,7 +4,7 @@
 alike, so ``Café``, ``CAFE`` and ``Cafe`` plus a combining acute accent share
 one key.  The precomposed letters are mapped to their base letter with a
 ``translate`` table derived at import time from Unicode decomposition (every
-Latin letter in U+00C0..U+024F whose canonical decomposition is an ASCII
+Latin letter in U+00C0..U+024F and U+1E00..U+1EFF whose canonical decomposition is an ASCII
 letter followed by combining marks); the combining marks left over are then
 removed with a regular expression.  Everything runs inside whole-stage
 codegen, with no Python UDF.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]

@@ -74,7 +74,7 @@ def list_products(
     if available_only:
         keep &= is_true("is_available")
     if search is not None:
-        pattern = F.concat(F.lit("%"), fold_search(F.lit(search)), F.lit("%"))
+        pattern = F.concat(F.lit("%"), fold_search(F.lit(search.replace("\\", "\\\\"))), F.lit("%"))
         keep &= F.like(fold_search("name"), pattern)
     listed = _with_category(products.where(keep), categories, ("id", "name", "color"))
     return listed.orderBy("sort_order", "name", "id")

@@ -68,6 +68,7 @@ def upsert_partitions(
     partition_by: str,
     staging: str,
     newest_first: list | None = None,
+    resume: bool = False,
 ) -> None:
     """Merge ``batch`` into the partitioned table at ``target`` by ``key``.
 
@@ -75,7 +76,11 @@ def upsert_partitions(
     among the table and the batch wins; without it the batch row wins.
     Only partitions holding batch rows, or holding older rows of keys in the
     batch, are rewritten.  Re-running with the same batch gives the same
-    table, and a restart rewrites the same staging folder.
+    table.  A partition that loses all its rows is left empty.
+
+    With ``resume``, ``staging`` belongs to this batch alone: if an earlier run
+    finished it, its rows are used again, so a run that was stopped while it
+    replaced partitions loses none.
     """
     base = spark.read.parquet(target)
     batch = batch.select(*base.columns)
@@ -90,14 +95,16 @@ def upsert_partitions(
     order = list(newest_first or []) + [F.col("_from_batch").desc()]
     w = Window.partitionBy(key).orderBy(*order)
     merged = merged.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", "_from_batch")
-    write_table(merged, staging, partition_by)
+    if not (resume and path_exists(spark, f"{staging}/_SUCCESS")):
+        write_table(merged, staging, partition_by)
     staged = spark.read.schema(base.schema).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.repartitionByRange(partition_by, key).write.mode("overwrite").partitionBy(partition_by).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # One row per partition that had rows and has none now.
+    emptied = [r[0] for r in touched.join(base.select(partition_by).distinct(), partition_by, "left_semi")
+               .join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()]
+    writer = staged.repartitionByRange(partition_by, key).write.mode("overwrite").partitionBy(partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+    for value in emptied:
+        staged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{target}/{partition_by}={value}")
 
 
 def publish(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from comanda import schemas
 from comanda.plans.changes import ACCEPTED
 from comanda.plans.common import Tables
-from comanda.plans.orders import read_scalars, create_orders, stock_ledger, table_occupancy
+from comanda.plans.orders import create_orders, new_line_rows, new_order_rows, read_scalars, request_width, stock_ledger, table_occupancy
 from comanda.streaming.live import _committed_batches, _job_root, read_stream
 
 
@@ -35,6 +35,7 @@ def stream_order_intake(
     t = Tables(spark, data_dir)
     products, orders, tables = t.products, t.orders, t.tables
     stats = read_scalars(t.raw("pos_orders"), max_id=F.max("id"), n=F.count_distinct("id"))
+    line_stats = read_scalars(t.raw("order_lines"), max_id=F.max("id"))
     outcomes_path = f"{root}/outcomes"
 
     def latest(folder: str, before: int, fallback: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ def stream_order_intake(
             accepted_before = spark.read.parquet(*paths).where(F.col("outcome") == ACCEPTED).count()
         bases = (stats["max_id"] + accepted_before, stats["n"] + accepted_before)
         result, lines = create_orders(batch, products, orders, tables, tax_rate, bases)
+        width = request_width(batch)
         stock_before = latest("stock", batch_id, products.select("id", "stock"))
         sales = lines.select(
-            "product_id", (F.col("seq") * 10_000 + F.col("pos")).alias("seq"), F.lit("sale").alias("kind"),
+            "product_id", (F.col("seq") * width + F.col("pos")).alias("seq"), F.lit("sale").alias("kind"),
             "quantity", F.lit(None).cast("int").alias("value"),
         )
         ledger = stock_ledger(stock_before, sales)
@@ -67,11 +69,12 @@ def stream_order_intake(
             "table_id", F.col("ts").alias("at"), F.lit("occupy").alias("kind"), "order_id"
         )
         table_occupancy(tables_before, occupy).write.mode("overwrite").parquet(f"{root}/tables/batch={batch_id}")
-        lines.write.mode("overwrite").parquet(f"{root}/new_order_lines/batch={batch_id}")
-        result.where(F.col("outcome") == ACCEPTED).select(
-            F.col("order_id").alias("id"), "order_number", "table_id", "customer_name", "customer_count", "type",
-            F.lit("open").alias("status"), "notes", "subtotal", "tax_amount", "total", F.col("ts").alias("created_at"),
-        ).write.mode("overwrite").parquet(f"{root}/new_orders/batch={batch_id}")
+        last_line = line_stats["max_id"]
+        if earlier:
+            written = spark.read.parquet(*[f"{root}/new_order_lines/batch={b}" for b in earlier])
+            last_line = read_scalars(written, max_id=F.max("id"))["max_id"] or last_line
+        new_line_rows(lines, width, last_line).write.mode("overwrite").parquet(f"{root}/new_order_lines/batch={batch_id}")
+        new_order_rows(result).write.mode("overwrite").parquet(f"{root}/new_orders/batch={batch_id}")
         result.select("seq", "outcome", "order_id", "order_number", "subtotal", "tax_amount", "total").write.mode(
             "overwrite"
         ).parquet(f"{outcomes_path}/batch={batch_id}")

@@ -114,7 +114,8 @@ class VersionedAggregate:
         newest = latest_rows(batch, self.key, self.version).withColumn(
             "_bucket", F.pmod(F.xxhash64(self.key), F.lit(BUCKETS))
         )
-        has_state = path_exists(spark, self.current_path)
+        # A first write that was stopped leaves a folder without this mark, and is repeated.
+        has_state = path_exists(spark, f"{self.current_path}/_SUCCESS")
         if has_state:
             stored = spark.read.parquet(self.current_path)
             old = stored.join(newest.select(self.key, F.col(self.version).alias("_new_v")), self.key)
@@ -142,7 +143,7 @@ class VersionedAggregate:
         if has_state:
             upsert_partitions(
                 spark, self.current_path, fresh, self.key, "_bucket", f"{self.root}/staging/batch={batch_id}",
-                [F.col(self.version).desc_nulls_last()],
+                [F.col(self.version).desc_nulls_last()], resume=True,
             )
         else:
             write_table(fresh, self.current_path, "_bucket")
@@ -184,7 +185,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = No
     root = _job_root(spark, "stream_daily_sales", root)
     agg = VersionedAggregate(spark, root, "id", "updated_at", completed_sales, ["sale_date"], ["transactions", "revenue"])
     totals = agg.run(read_stream(spark, data_dir, "pos_payments", files_per_batch), f"{root}/checkpoint")
-    return totals.where(F.col("transactions") > 0).select(
+    return totals.where((F.col("transactions") > 0) & F.col("sale_date").isNotNull()).select(
         "sale_date",
         "transactions",
         F.col("revenue").cast("decimal(20,2)").alias("revenue"),
