@@ -6,7 +6,7 @@ instead of adding to it.  An upsert rewrites only the partitions that the
 batch touches: the merged rows of those partitions are first written to a
 staging folder (a restart rewrites it identically), then swapped into the
 table with a dynamic partition overwrite, which replaces whole partitions at
-commit.  Untouched partitions are never read or rewritten.
+commit.  Untouched partitions are never rewritten.
 """
 
 from __future__ import annotations
