@@ -72,6 +72,10 @@ class Tables:
             "status_requests": "status_requests",
             "payment_requests": "payment_requests",
             "patch_requests": "patch_requests",
+            "line_status_changes": "line_status_changes",
+            "opening_hours": "opening_hours",
+            "staff_shifts": "staff_shifts",
+            "created_by": "created_by",
         }
         if name not in names:
             raise AttributeError(name)

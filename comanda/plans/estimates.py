@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.plans.common import Tables
+from comanda.plans.common import Tables, is_true
 from comanda.plans.reports import product_daily_sales
 from comanda.session import materialize
 
@@ -69,7 +69,8 @@ def approx_top_products(lines: DataFrame, k: int = 4000, share: float = 0.0075)
     With ``k`` = 4000 the estimate is within 0.05% of all units, so every
     product with at least 1% of units is reported and none below 0.5%.
     Quantities below one (returns booked as negative lines) are estimated
-    with a second summary and subtracted.
+    with a second summary and subtracted.  Without positive units in all
+    there are no rows.
     """
     live = materialize(lines.where(F.col("status") != "cancelled").select("product_id", "quantity"))
     total = live.agg(F.sum("quantity")).first()[0] or 0
@@ -78,7 +79,7 @@ def approx_top_products(lines: DataFrame, k: int = 4000, share: float = 0.0075)
     est = sold.join(negative.withColumnRenamed("estimate", "_neg"), "key", "left").select(
         F.col("key").alias("product_id"), (F.col("estimate") - F.coalesce("_neg", F.lit(0))).alias("est_units")
     )
-    return est.where(F.col("est_units") >= F.lit(share * total)).select("product_id", F.col("est_units").cast("long"))
+    return est.where(F.lit(total > 0) & (F.col("est_units") >= F.lit(share * total))).select("product_id", F.col("est_units").cast("long"))
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,22 +150,23 @@ def forecast_product_demand(
 
     Each forecast is the mean of the units sold on the same weekday over the
     last ``weeks`` weeks up to ``as_of`` (days without sales count as zero).
-    ``as_of`` defaults to the last date with sales.  Products with no sales
-    in that window are not listed (their forecast is zero).
+    ``as_of`` defaults to the last date with sales; without any sales there are
+    no rows.  Every active product is listed, with zero where nothing sold.
     """
     daily = product_daily_sales(lines).select("product_id", "sale_date", "units")
     if as_of is None:
         as_of = daily.agg(F.max("sale_date")).first()[0]
+        if as_of is None:
+            return daily.sparkSession.createDataFrame([], "product_id long, forecast_date date, forecast_units double")
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
     start = as_of - dt.timedelta(days=7 * weeks - 1)
     recent = daily.where(F.col("sale_date").between(F.lit(start), F.lit(as_of)))
     per_weekday = recent.groupBy("product_id", F.dayofweek("sale_date").alias("weekday")).agg(
         (F.sum("units") / F.lit(weeks)).alias("forecast_units")
     )
-    sellers = recent.select("product_id").distinct()
     days = F.array(*[F.lit(as_of + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
-    grid = sellers.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    plan = grid.select("product_id", F.explode(days).alias("forecast_date")).withColumn(
+    active = products.where(is_true("is_active")).select(F.col("id").alias("product_id"))
+    plan = active.select("product_id", F.explode(days).alias("forecast_date")).withColumn(
         "weekday", F.dayofweek("forecast_date")
     )
     return plan.join(per_weekday, ["product_id", "weekday"], "left").select(

@@ -118,6 +118,11 @@ PATCH_REQUESTS = _schema(
     "changes map<string,string>"
 )
 
+LINE_STATUS_CHANGES = _schema("id bigint, line_id bigint, status string, changed_at timestamp")
+OPENING_HOURS = _schema("id bigint, opens_at timestamp, closes_at timestamp")
+STAFF_SHIFTS = _schema("id bigint, staff_id bigint, starts_at timestamp, ends_at timestamp")
+CREATED_BY = _schema("id bigint, order_id bigint, payment_id bigint, staff_id bigint")
+
 # Physical table name -> declared schema.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "menu_categories": CATEGORIES,
@@ -132,6 +137,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "status_requests": STATUS_REQUESTS,
     "payment_requests": PAYMENT_REQUESTS,
     "patch_requests": PATCH_REQUESTS,
+    "line_status_changes": LINE_STATUS_CHANGES,
+    "opening_hours": OPENING_HOURS,
+    "staff_shifts": STAFF_SHIFTS,
+    "created_by": CREATED_BY,
 }
 
 # Exports that hold several versions of a row: the current row of an id is the

@@ -18,7 +18,7 @@ from pyspark.sql import Row, SparkSession
 TABLES = (
     "menu_categories", "menu_products", "dining_tables", "staff_members", "pos_orders",
     "order_lines", "pos_payments", "order_requests", "line_requests", "status_requests",
-    "payment_requests", "patch_requests",
+    "payment_requests", "patch_requests", "line_status_changes", "opening_hours", "staff_shifts", "created_by",
 )
 
 

@@ -83,6 +83,13 @@ def test_forecast_beats_the_zero_baseline_on_a_held_out_week(spark):
     assert row.mae < row.zero_mae
 
 
+def test_forecast_lists_every_active_product(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    got = estimates.forecast_product_demand(t.lines, t.products).groupBy("product_id").count().collect()
+    assert {r.product_id: r["count"] for r in got} == {p.id: 7 for p in t.products.where("is_active").collect()}
+    assert not estimates.forecast_product_demand(t.lines.where("false"), t.products).collect()
+
+
 def test_days_of_cover_against_a_direct_count(spark):
     t = Tables(spark, data_dir("odd"))
     got = {r.product_id: r for r in estimates.days_of_cover(t.lines, t.products, as_of="2024-12-31").collect()}
