@@ -27,9 +27,9 @@ def latest_rows_where(df: DataFrame, condition, key: str = "id", version: str =
     """The current rows (greatest ``version`` per ``key``) that satisfy ``condition``.
 
     Equal to ``latest_rows(df).where(condition)``, planned for large
-    histories: the newest version per key comes from a narrow two-column
-    aggregate (combined map-side), and only rows passing ``condition`` --
-    with the condition pushed into the scan -- are read in full and shuffled.
+    histories: only rows passing ``condition`` -- with the condition pushed
+    into the scan -- are read in full and shuffled, and the newest version is
+    looked up for their keys alone.
     A row that fails the condition cannot be a current row that passes it,
     so dropping it early is exact.  Copies of the current row are collapsed
     on the join's own partitioning, without another shuffle.
@@ -40,10 +40,13 @@ def latest_rows_where(df: DataFrame, condition, key: str = "id", version: str =
 def latest_rows_among(df: DataFrame, candidates: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
     """The current rows of ``df`` that are among ``candidates`` (rows of ``df`` selected by any means).
 
-    The newest version per key is found over all of ``df`` from its two
-    narrow columns; only the candidate rows are read in full.
+    The newest version is looked up in two narrow columns, and only for the keys
+    of the candidates: with few of them Spark sends their keys to every scan task
+    and nothing else of the history is shuffled.
     """
-    newest = df.groupBy(key).agg(F.max(version).alias("_newest"))
+    wanted = candidates.select(F.col(key).alias("_wanted_key"))
+    versions = df.select(key, version).join(wanted, F.col(key) == F.col("_wanted_key"), "left_semi")
+    newest = versions.groupBy(key).agg(F.max(version).alias("_newest"))
     matched = candidates.join(
         newest.withColumnRenamed(key, "_newest_key"),
         (F.col(key) == F.col("_newest_key")) & (F.col(version) == F.col("_newest")),

@@ -28,6 +28,16 @@ YEAR_START = "2024-01-01 00:00:00"
 YEAR_END = "2025-01-01 00:00:00"
 
 
+def _created(t: Tables, name: str, start, end) -> DataFrame:
+    """Current rows of an export created in a period; the period reaches the scan."""
+    return t.current_where(name, between("created_at", start, end))
+
+
+def _payments_paid(t: Tables, start, end) -> DataFrame:
+    """Current completed payments of a period; both conditions reach the scan."""
+    return t.current_where("pos_payments", (F.col("status") == "completed") & between("paid_at", start, end))
+
+
 def _completed(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("status") == "completed")
 
@@ -60,7 +70,7 @@ def sales_totals(payments: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFra
 
 
 def sales_totals_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    return sales_totals(Tables(spark, data_dir).payments, start, end)
+    return sales_totals(_payments_paid(Tables(spark, data_dir), start, end), start, end)
 
 
 def payments_by_method(payments: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
@@ -74,7 +84,7 @@ def payments_by_method(payments: DataFrame, start=YEAR_START, end=YEAR_END) -> D
 
 
 def payments_by_method_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    return payments_by_method(Tables(spark, data_dir).payments, start, end)
+    return payments_by_method(_payments_paid(Tables(spark, data_dir), start, end), start, end)
 
 
 def _daily_totals(payments: DataFrame) -> DataFrame:
@@ -182,8 +192,11 @@ def day_close(payments: DataFrame, dates: DataFrame) -> DataFrame:
 def daily_close_job(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     """Close the given UTC dates (default: every date of 2024)."""
     tables = Tables(spark, data_dir)
-    frame = _date_frame(spark, list(_year_dates(2024)) if dates is None else dates)
-    return day_close(tables.payments, frame)
+    dates = _date_frame(spark, list(_year_dates(2024)) if dates is None else dates)
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return day_close(tables.payments, dates)
+    return day_close(_payments_paid(tables, first, last + dt.timedelta(days=1)), dates)
 
 
 def refunds_by_day(payments: DataFrame) -> DataFrame:
@@ -216,7 +229,7 @@ def orders_by_status(orders: DataFrame, start=YEAR_START, end=YEAR_END) -> DataF
 
 
 def orders_by_status_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    return orders_by_status(Tables(spark, data_dir).orders, start, end)
+    return orders_by_status(_created(Tables(spark, data_dir), "pos_orders", start, end), start, end)
 
 
 def orders_by_hour(orders: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
@@ -229,7 +242,7 @@ def orders_by_hour(orders: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFra
 
 
 def orders_by_hour_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    return orders_by_hour(Tables(spark, data_dir).orders, start, end)
+    return orders_by_hour(_created(Tables(spark, data_dir), "pos_orders", start, end), start, end)
 
 
 def orders_by_weekday_hour(orders: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
@@ -242,7 +255,7 @@ def orders_by_weekday_hour(orders: DataFrame, start=YEAR_START, end=YEAR_END) ->
 
 
 def orders_by_weekday_hour_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    return orders_by_weekday_hour(Tables(spark, data_dir).orders, start, end)
+    return orders_by_weekday_hour(_created(Tables(spark, data_dir), "pos_orders", start, end), start, end)
 
 
 def summary_report(
@@ -331,7 +344,7 @@ def table_performance(tables: DataFrame, orders: DataFrame, start=YEAR_START, en
 
 def table_performance_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     t = Tables(spark, data_dir)
-    return table_performance(t.tables, t.orders, start, end)
+    return table_performance(t.tables, _created(t, "pos_orders", start, end), start, end)
 
 
 def stale_open_orders(orders: DataFrame, tables: DataFrame, as_of="2025-01-01 00:00:00", hours: int = 6) -> DataFrame:
@@ -385,7 +398,7 @@ def top_products(lines: DataFrame, start=YEAR_START, end=YEAR_END, k: int = 10)
 
 
 def top_products_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END, k: int = 10) -> DataFrame:
-    return top_products(Tables(spark, data_dir).lines, start, end, k)
+    return top_products(_created(Tables(spark, data_dir), "order_lines", start, end), start, end, k)
 
 
 def _sales_per_product(lines: DataFrame, extra_keys: tuple = ()) -> DataFrame:
@@ -424,7 +437,7 @@ def sales_by_category(
 
 def sales_by_category_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     t = Tables(spark, data_dir)
-    return sales_by_category(t.lines, t.products, t.categories, start, end)
+    return sales_by_category(_created(t, "order_lines", start, end), t.products, t.categories, start, end)
 
 
 def monthly_sales_by_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -499,7 +512,7 @@ def product_margin(lines: DataFrame, products: DataFrame, start=YEAR_START, end=
 
 def product_margin_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     t = Tables(spark, data_dir)
-    return product_margin(t.lines, t.products, start, end)
+    return product_margin(_created(t, "order_lines", start, end), t.products, start, end)
 
 
 
@@ -548,4 +561,4 @@ def menu_engineering(
 
 def menu_engineering_job(spark: SparkSession, data_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     t = Tables(spark, data_dir)
-    return menu_engineering(t.lines, t.products, start, end)
+    return menu_engineering(_created(t, "order_lines", start, end), t.products, start, end)

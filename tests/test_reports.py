@@ -109,3 +109,19 @@ def test_menu_engineering_against_a_direct_computation(spark):
             want = {(True, True): "star", (True, False): "plowhorse", (False, True): "puzzle", (False, False): "dog"}[(popular, profitable)]
         assert got[p].menu_class == want, p
         assert got[p].units == u and got[p].unit_margin == margin[p]
+
+
+PERIOD_REPORTS = (
+    "sales_by_category", "sales_totals", "orders_by_status", "payments_by_method", "orders_by_hour",
+    "orders_by_weekday_hour", "top_products", "table_performance", "product_margin",
+)
+
+
+@pytest.mark.parametrize("name", PERIOD_REPORTS)
+def test_period_reaches_the_scan(spark, name):
+    """One day's report reads in full only the rows of that day."""
+    report = REPORTS[name](spark, data_dir("sf0.01"), start="2024-06-15 00:00:00", end="2024-06-16 00:00:00")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    day = "paid_at" if name in ("sales_totals", "payments_by_method") else "created_at"
+    scans = [line for line in plan.splitlines() if "FileScan" in line and day in line]
+    assert scans and all(f"GreaterThanOrEqual({day}," in line for line in scans)
