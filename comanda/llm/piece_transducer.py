@@ -166,26 +166,29 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
-def encoding_digests(docs: DataFrame, model: str) -> DataFrame:
-    """Encode and decode every whole text: ``doc_id, n_tokens, ids_crc32, round_trip``, without keeping the ids."""
+def encode_and_check(docs: DataFrame, model: str) -> DataFrame:
+    """Encode every whole text and decode it again: ``doc_id, ids, n_tokens, ids_crc32, round_trip``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model)
         for batch in batches:
-            counts, sums, same = [], [], []
-            for text in (t.as_py() for t in batch.column(1)):
-                ids = machine.encode(text)
-                counts.append(len(ids) // 4)
-                sums.append(zlib.crc32(ids))
-                same.append(machine.decode(ids) == text.replace(MARK, " "))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()), pa.array(same, pa.bool_())],
-                names=["doc_id", "n_tokens", "ids_crc32", "round_trip"],
-            )
-
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, round_trip boolean")
+            for low in range(0, len(batch), 500):
+                part, coded, same = batch.slice(low, 500), [], []
+                for text in (t.as_py() for t in part.column(1)):
+                    coded.append(machine.encode(text))
+                    same.append(machine.decode(coded[-1]) == text.replace(MARK, " "))
+                columns = {
+                    "ids": pa.array([np.frombuffer(ids, "<i4") for ids in coded], pa.list_(pa.int32())),
+                    "n_tokens": pa.array([len(ids) // 4 for ids in coded], pa.int64()),
+                    "ids_crc32": pa.array([zlib.crc32(ids) for ids in coded], pa.int64()),
+                    "round_trip": pa.array(same, pa.bool_()),
+                }
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns.values()], names=["doc_id", *columns])
+
+    schema = "doc_id long, ids array<int>, n_tokens long, ids_crc32 long, round_trip boolean"
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
 
 
 def encoded_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all documents into pieces and back."""
-    return encoding_digests(read_corpus(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    """The piece ids of all documents, with their number, a checksum and whether they decode to the text."""
+    return encode_and_check(read_corpus(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))

@@ -166,10 +166,19 @@ def test_pieces(docs, none, texts):
     coded = piece_transducer.encode_documents(docs, file)
     assert {r.doc_id: r.ids for r in coded.collect()} == {i: model.encode(t or "") for i, t in texts.items()}
     assert {r.doc_id: r.text for r in piece_transducer.decode_documents(coded, file).collect()} == {i: t or "" for i, t in texts.items()}
-    assert piece_transducer.encoding_digests(docs, file).where("not round_trip").count() == 0
+    assert piece_transducer.encode_and_check(docs, file).where("not round_trip").count() == 0
     assert piece_transducer.encode_documents(none, file).count() == 0
 
 
+def test_encoded_documents_have_their_ids(spark):
+    folder = data_dir("sf0.001")
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    got = piece_transducer.encoded_documents_job(spark, folder).collect()
+    assert {r.doc_id: r.ids for r in got} == {i: model.encode(t) for i, t in texts.items()}
+    assert all((r.n_tokens, r.ids_crc32) == (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in got)
+
+
 def test_licenses(spark):
     notice = next(t for t, label in license_scan.NOTICES.items() if label == "bsd")
     changed = "Preface. " + notice.replace("source and binary", "source or in binary") + " Thanks."
