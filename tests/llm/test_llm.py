@@ -198,19 +198,48 @@ def test_line_dedup(spark):
     near = line.replace("little", "littler")
     texts = {3: f"own three\n{line}\n\nlast", 1: f"{line.upper()}!\nown one\n{line}", 2: None, 4: "", 5: near + "\n---", 6: "own one"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, key string")
-    hashes = {r.key: r.hash for r in line_dedup.simhashes(docs).collect()}
-    key = lambda t: bytearray(hashlib.md5(line_dedup_normal(t).encode()).digest())
-    apart = bin((hashes[bytes(key(line))] ^ hashes[bytes(key(near))]) & (2**64 - 1)).count("1")
     got = {r.doc_id: (r.text, r.n_lines, r.dropped_lines) for r in line_dedup.dedup_lines(docs).collect()}
     assert got[1] == (f"{line.upper()}!\nown one", 3, 1)
     assert got[3] == ("own three\n\nlast", 4, 1)
     assert got[2] == (None, 1, 0) and got[4] == ("", 1, 0) and got[6] == ("", 1, 1)
-    assert got[5] == (("---", 2, 1) if apart <= line_dedup.DISTANCE else (near + "\n---", 2, 0))
+    assert got[5] == ("---", 2, 1)
     assert line_dedup.dedup_lines(docs.where("false")).count() == 0
 
 
-def line_dedup_normal(line: str) -> str:
-    return re.sub(r"[^\w]+", " ", line.lower()).strip()
+def edit_distance(x: str, y: str) -> int:
+    row = list(range(len(y) + 1))
+    for i, c in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+    return row[-1]
+
+
+def test_near_copies_of_lines_meet(spark):
+    """Made-up lines of every length, each with a copy that has as many edits as allowed or some changed words."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines, pairs = [], []
+    for n in [*range(10, 60)] * 4:
+        line = "".join(rng.choice(letters) for _ in range(n))
+        copy = list(line)
+        for _ in range(n // 10):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], [rng.choice(letters)], [copy[at], rng.choice(letters)]])
+        pairs.append((line, "".join(copy)))
+    for n in range(12, 92):
+        words = [rng.choice(WORDS) + str(rng.randint(0, 60)) for _ in range(n)]
+        copy = list(words)
+        for at in rng.sample(range(n), max(1, n // 15)):
+            copy[at] = rng.choice(WORDS)
+        pairs.append((" ".join(words), " ".join(copy)))
+    pairs = [(x, y) for x, y in pairs if x != y and edit_distance(x, y) <= int(max(len(x), len(y)) * 0.1 + 1e-9)]
+    lines = [line for pair in pairs for line in pair]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    dropped = {r.doc_id for r in line_dedup.dedup_lines(docs).where("dropped_lines = 1").collect()}
+    missed = [pair for n, pair in enumerate(pairs) if 2 * n + 1 not in dropped]
+    assert len(pairs) > 200 and not [x for x, _ in missed if len(x) < 54]
+    assert len(missed) <= 0.01 * len(pairs)
 
 
 def test_nearest_vectors(spark):
