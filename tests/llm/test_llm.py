@@ -288,3 +288,10 @@ def test_pipeline_stages_keep_columns(spark):
     docs = corpus_pipeline.read_corpus(spark, folder)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).schema == docs.schema, name
+
+
+def test_copies_with_blank_lines_go(spark):
+    line = "{} sentence about rivers, stones and clouds that stands in two documents of this corpus"
+    text = "\n\n\n".join(map(line.format, ("one long", "quite another")))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, None)], "doc_id long, text string")
+    assert rows(corpus_pipeline.drop_repeated_lines(spark, docs, "").select("doc_id")) == [(1,), (3,), (4,)]
