@@ -113,7 +113,7 @@ def locally_frequent(docs: DataFrame, sizes: tuple[int, ...], support: int, tabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
         for batch in batches:
-            for part in text_slices(batch, 0, 32 << 20):
+            for part in text_slices(batch, 0):
                 phrases = Phrases(part.column(0), part.column(1))
                 for size in sizes:
                     keys, n = np.unique(phrases.possible(size, shared.value)[1], return_counts=True)
@@ -133,7 +133,7 @@ def global_counts(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 0, 32 << 20):
+            for part in text_slices(batch, 0):
                 phrases = Phrases(part.column(0), part.column(1))
                 names = pa.array(phrases.names, pa.string())
                 totals = np.bincount(phrases.language, minlength=len(names))
