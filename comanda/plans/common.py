@@ -87,6 +87,14 @@ def prefixed(df: DataFrame, prefix: str, exclude: tuple[str, ...] = ()) -> list:
     return [df[c].alias(prefix + c) for c in df.columns if c not in exclude]
 
 
+def updated_rows(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows whose id is in ``updates`` (``id`` first, unique), with its other columns in place of theirs."""
+    new = updates.columns[1:]
+    renamed = updates.toDF("_updated_id", *[f"_new_{c}" for c in new])
+    joined = rows.join(renamed, rows["id"] == renamed["_updated_id"])
+    return joined.select(*[F.col(f"_new_{f.name}").cast(f.dataType).alias(f.name) if f.name in new else rows[f.name] for f in rows.schema.fields])
+
+
 def is_true(c: str) -> Column:
     """True only when the boolean column is exactly true (null counts as not true)."""
     return F.col(c).eqNullSafe(F.lit(True))

@@ -18,7 +18,7 @@ from comanda.functions.numbering import document_number
 from comanda.functions.text import nullif_empty
 from comanda.operators.scan import gapless_rank, plan_blocks
 from comanda.plans.changes import ACCEPTED, rejected_only, outcome, with_target
-from comanda.plans.common import Tables
+from comanda.plans.common import Tables, updated_rows
 from comanda.plans.orders import read_scalars, freed_tables
 from comanda.session import cleans_intermediates, job_folder, materialize
 from comanda.sources.storage import publish
@@ -66,13 +66,8 @@ def settle_payments(
     return req.withColumn("change_given", change)
 
 
-@cleans_intermediates
-def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    stats = read_scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
-    touched = t.payment_requests.where(F.col("kind") == "pay").select("order_id")
-    orders = materialize(t.current_for("pos_orders", id=touched))
-    result = materialize(settle_payments(t.payment_requests, orders, t.payments, (stats["max_id"], stats["n"])))
+def settled_changes(result: DataFrame, orders: DataFrame, tables: DataFrame) -> dict[str, DataFrame]:
+    """What accepted payments change: the new payments, their orders and the freed tables, all as whole rows."""
     acc = result.where(F.col("outcome") == ACCEPTED)
     new_payments = acc.select(
         F.col("payment_id").alias("id"), "order_id", "payment_number", F.col("_method").alias("method"), "amount_paid",
@@ -82,25 +77,27 @@ def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
         nullif_empty("notes").alias("notes"), F.col("ts").alias("paid_at"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    paid = acc.select("order_id", "ts")
-    joined = orders.join(paid, orders["id"] == paid["order_id"], "inner")
-    hit = F.col("ts").isNotNull()
-    repl = {"status": F.lit("paid"), "closed_at": F.col("ts"), "updated_at": F.col("ts")}
-    orders_after = joined.select(
-        *[F.when(hit, repl[c]).otherwise(orders[c]).alias(c) if c in repl else orders[c] for c in orders.columns]
-    )
-    out = publish(
-        spark,
-        job_folder(spark, "settle_payments"),
-        {
-            "outcomes": result.select("seq", "outcome", "payment_id", "payment_number", "change_given"),
-            "new_payments": new_payments,
-            "pos_orders_changed": orders_after,
-            "dining_tables_changed": freed_tables(t.tables, orders, acc.select("order_id", "seq", "ts"), only_changed=True),
-            "rejected": rejected_only(result.select("seq", "outcome")),
-        },
-    )
-    return out["outcomes"]
+    paid = acc.select(F.col("order_id").alias("id"), F.lit("paid").alias("status"), F.col("ts").alias("closed_at"), F.col("ts").alias("updated_at"))
+    return {
+        "new_payments": new_payments,
+        "pos_orders_changed": updated_rows(orders, paid),
+        "dining_tables_changed": freed_tables(tables, orders, acc.select("order_id", "seq", "ts"), only_changed=True),
+    }
+
+
+@cleans_intermediates
+def settle_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    stats = read_scalars(t.raw("pos_payments"), max_id=F.max("id"), n=F.count_distinct("id"))
+    touched = t.payment_requests.where(F.col("kind") == "pay").select("order_id")
+    orders = materialize(t.current_for("pos_orders", id=touched))
+    result = materialize(settle_payments(t.payment_requests, orders, t.payments, (stats["max_id"], stats["n"])))
+    frames = {
+        "outcomes": result.select("seq", "outcome", "payment_id", "payment_number", "change_given"),
+        **settled_changes(result, orders, t.tables),
+        "rejected": rejected_only(result.select("seq", "outcome")),
+    }
+    return publish(spark, job_folder(spark, "settle_payments"), frames)["outcomes"]
 
 
 def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -125,6 +122,23 @@ def refund_payments(payment_requests: DataFrame, payments: DataFrame, orders: Da
     return req.select("*", F.col("_t_order_id").alias("refund_order_id"), after.alias("order_status_after"))
 
 
+def refunded_changes(result: DataFrame, payments: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """What accepted refunds change: the payments and the orders that are open again, as whole rows."""
+    acc = result.where(F.col("outcome") == ACCEPTED)
+    old = payments.select(F.col("id").alias("payment_id"), F.col("notes").alias("_old_notes"))
+    refunds = acc.select("payment_id", "ts", nullif_empty("notes").alias("_new_notes")).join(old, "payment_id").select(
+        F.col("payment_id").alias("id"), F.lit("refunded").alias("status"), F.coalesce("_new_notes", "_old_notes").alias("notes"),
+        F.col("ts").alias("updated_at"),
+    )
+    reopened = acc.where(F.col("order_status_after").isNotNull()).groupBy(F.col("refund_order_id").alias("id")).agg(
+        F.max_by("ts", "seq").alias("updated_at")
+    )
+    return {
+        "pos_payments_changed": updated_rows(payments, refunds),
+        "pos_orders_changed": updated_rows(orders, reopened.withColumn("status", F.lit("open"))),
+    }
+
+
 @cleans_intermediates
 def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -132,41 +146,9 @@ def refund_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = materialize(t.current_for("pos_payments", id=refunds_log.select("payment_id")))
     orders = materialize(t.current_for("pos_orders", id=payments.select("order_id")))
     result = materialize(refund_payments(t.payment_requests, payments, orders))
-    acc = result.where(F.col("outcome") == ACCEPTED)
-    refunds = acc.select("payment_id", "ts", nullif_empty("notes").alias("_new_notes"))
-    joined = payments.join(refunds, payments["id"] == refunds["payment_id"], "inner")
-    hit = F.col("ts").isNotNull()
-    repl = {
-        "status": F.lit("refunded"),
-        "notes": F.coalesce(F.col("_new_notes"), payments["notes"]),
-        "updated_at": F.col("ts"),
+    frames = {
+        "outcomes": result.select("seq", "outcome", F.col("refund_order_id").alias("order_id"), "order_status_after"),
+        **refunded_changes(result, payments, orders),
+        "rejected": rejected_only(result.select("seq", "outcome")),
     }
-    payments_after = joined.select(
-        *[F.when(hit, repl[c]).otherwise(payments[c]).alias(c) if c in repl else payments[c] for c in payments.columns]
-    )
-    reopened = acc.where(F.col("order_status_after").isNotNull()).groupBy("refund_order_id").agg(
-        F.max_by("ts", "seq").alias("_ts")
-    )
-    joined = orders.join(reopened, orders["id"] == reopened["refund_order_id"], "inner")
-    hit = F.col("_ts").isNotNull()
-    orders_after = joined.select(
-        *[
-            F.when(hit, F.lit("open")).otherwise(orders[c]).alias(c) if c == "status"
-            else F.when(hit, F.col("_ts")).otherwise(orders[c]).alias(c) if c == "updated_at"
-            else orders[c]
-            for c in orders.columns
-        ]
-    )
-    out = publish(
-        spark,
-        job_folder(spark, "refund_payments"),
-        {
-            "outcomes": result.select(
-                "seq", "outcome", F.col("refund_order_id").alias("order_id"), "order_status_after"
-            ),
-            "pos_payments_changed": payments_after,
-            "pos_orders_changed": orders_after,
-            "rejected": rejected_only(result.select("seq", "outcome")),
-        },
-    )
-    return out["outcomes"]
+    return publish(spark, job_folder(spark, "refund_payments"), frames)["outcomes"]

@@ -9,7 +9,8 @@ current rows, which is what every report and listing works on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda import schemas
 from comanda.operators.latest import latest_rows
@@ -47,8 +48,6 @@ def conform_schema(df: DataFrame, name: str) -> DataFrame:
     missing columns get their declared default, or null; columns that are
     not declared are dropped.  An explicit null stays null.
     """
-    from pyspark.sql import functions as F
-
     present = set(df.columns)
     defaults = schemas.DEFAULTS.get(name, {})
     cols = []
@@ -61,14 +60,22 @@ def conform_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def cast_failures(df: DataFrame, name: str) -> DataFrame:
-    """Rows of an export whose non-null value of a declared column does not cast: ``table, id, column, rule``."""
-    from pyspark.sql import functions as F
+    """Non-null values of declared columns that don't cast: ``table, id, column, rule, value``, the value as text."""
+    failed = _failed_columns(df, name).alias("failed")
+    rows = df.select(F.lit(name).alias("table"), F.col("id").try_cast("bigint").alias("id"), F.explode(failed).alias("failed"))
+    return rows.select("table", "id", "failed.column", F.lit("cast").alias("rule"), "failed.value")
+
+
+def conforming(df: DataFrame, name: str) -> DataFrame:
+    """The rows without cast failures, brought to the declared schema."""
+    return conform_schema(df.where(F.size(_failed_columns(df, name)) == 0), name)
+
 
+def _failed_columns(df: DataFrame, name: str) -> Column:
     checks = [
-        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+               F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value")))
         for f in schemas.RAW_SCHEMAS[name].fields
         if f.name in df.columns
     ]
-    failed = F.filter(F.array(*checks), lambda c: c.isNotNull())
-    return df.select(F.lit(name).alias("table"), F.col("id").try_cast("bigint").alias("id"),
-                     F.explode(failed).alias("column")).withColumn("rule", F.lit("cast"))
+    return F.filter(F.array(*checks), lambda c: c.isNotNull())
