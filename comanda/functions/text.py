@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
+    for code in range(0x00C0, 0x10000):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]
-        if len(decomposed) > 1 and base.isascii() and base.isalpha():
+        if len(decomposed) > 1 and base.isalpha():
             if all(unicodedata.combining(m) for m in decomposed[1:]):
                 src.append(ch)
                 dst.append(base)

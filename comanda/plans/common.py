@@ -54,6 +54,10 @@ class Tables:
             return latest_rows_among(raw, candidates)
         return candidates.dropDuplicates(["id"])
 
+    def current_ids(self, name: str, column: str, ids: list) -> DataFrame:
+        """Current rows of ``name`` with one of some given ids in ``column``; the ids are pushed into the scan."""
+        return self.current_where(name, F.col(column).isin([int(i) for i in ids]))
+
     def raw(self, name: str) -> DataFrame:
         """The export as read, all versions included (cheap for counts and maxima of ids)."""
         return read_raw(self.spark, self.data_dir, name)

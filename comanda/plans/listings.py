@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
@@ -158,10 +158,7 @@ def _order_rows(orders: DataFrame, lines: DataFrame, tables: DataFrame, products
     return out
 
 
-def list_orders(
-    orders: DataFrame, lines: DataFrame, tables: DataFrame, products: DataFrame, status=None, type=None, date=None
-) -> DataFrame:
-    """Orders with table and lines, filtered by optional status, type and date; newest first."""
+def _order_filter(status, type, date) -> Column:
     keep = F.lit(True)
     if _present(status):
         keep &= F.col("status") == F.lit(status)
@@ -170,17 +167,24 @@ def list_orders(
     if _present(date):
         start, end = _day_range(date)
         keep &= F.col("created_at").between(ts_lit(start), ts_lit(end))
-    rows = _order_rows(orders.where(keep), lines, tables, products, whole=False)
+    return keep
+
+
+def list_orders(
+    orders: DataFrame, lines: DataFrame, tables: DataFrame, products: DataFrame, status=None, type=None, date=None
+) -> DataFrame:
+    """Orders with table and lines, filtered by optional status, type and date; newest first."""
+    rows = _order_rows(orders.where(_order_filter(status, type, date)), lines, tables, products, whole=False)
     return rows.orderBy(F.col("created_at").desc(), F.col("id").desc(), "item_id")
 
 
 def list_orders_job(spark: SparkSession, data_dir: str, status=None, type=None, date=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    orders = t.orders
-    if _present(date):
-        start, end = _day_range(date)
-        orders = t.current_where("pos_orders", F.col("created_at").between(ts_lit(start), ts_lit(end)))
-    return list_orders(orders, t.lines, t.tables, t.products, status, type, date)
+    orders, lines = t.orders, t.lines
+    if _present(status) or _present(type) or _present(date):
+        orders = t.current_where("pos_orders", _order_filter(status, type, date))
+        lines = t.current_for("order_lines", order_id=orders.select("id"))
+    return list_orders(orders, lines, t.tables, t.products, status, type, date)
 
 
 def order_detail(
@@ -194,13 +198,18 @@ def order_detail(
 
 def order_detail_job(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    frame = None if ids is None else spark.createDataFrame([(int(i),) for i in ids], "id bigint")
-    return order_detail(t.orders, t.lines, t.tables, t.products, frame)
+    if ids is None:
+        return order_detail(t.orders, t.lines, t.tables, t.products)
+    return order_detail(t.current_ids("pos_orders", "id", ids), t.current_ids("order_lines", "order_id", ids), t.tables, t.products)
+
+
+def live_at_table() -> Column:
+    return F.col("status").isin(*schemas.LIVE_ORDER_STATUSES) & F.col("table_id").isNotNull()
 
 
 def tables_with_current_order(tables: DataFrame, orders: DataFrame) -> DataFrame:
     """Each active table with its newest live order (latest created_at, then larger id)."""
-    live = orders.where(F.col("status").isin(*schemas.LIVE_ORDER_STATUSES) & F.col("table_id").isNotNull())
+    live = orders.where(live_at_table())
     order_fields = [c for c in orders.columns if c != "table_id"]
     newest = live.groupBy("table_id").agg(
         F.max_by(F.struct(*order_fields), F.struct("created_at", "id")).alias("_order")
@@ -215,7 +224,7 @@ def tables_with_current_order(tables: DataFrame, orders: DataFrame) -> DataFrame
 
 def tables_with_current_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return tables_with_current_order(t.tables, t.orders)
+    return tables_with_current_order(t.tables, t.current_where("pos_orders", live_at_table()))
 
 
 def list_tables(tables: DataFrame) -> DataFrame:
@@ -230,8 +239,7 @@ def list_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- payments
 
 
-def list_payments(payments: DataFrame, orders: DataFrame, date=None, method=None, status=None) -> DataFrame:
-    """Payments with an order summary, filtered by optional date, method and status; newest first."""
+def _payment_filter(date, method, status) -> Column:
     keep = F.lit(True)
     if _present(method):
         keep &= F.col("method") == F.lit(method)
@@ -240,22 +248,27 @@ def list_payments(payments: DataFrame, orders: DataFrame, date=None, method=None
     if _present(date):
         start, end = _day_range(date)
         keep &= F.col("paid_at").between(ts_lit(start), ts_lit(end))
+    return keep
+
+
+def list_payments(payments: DataFrame, orders: DataFrame, date=None, method=None, status=None) -> DataFrame:
+    """Payments with an order summary, filtered by optional date, method and status; newest first."""
     summary = orders.select(
         F.col("id").alias("_order_key"),
         F.struct("id", "order_number", "table_id", "customer_name", "total").alias("order"),
     )
-    chosen = payments.where(keep)
+    chosen = payments.where(_payment_filter(date, method, status))
     out = chosen.join(summary, chosen["order_id"] == summary["_order_key"], "left")
     return out.select(*chosen.columns, "order").orderBy(F.col("paid_at").desc(), F.col("id").desc())
 
 
 def list_payments_job(spark: SparkSession, data_dir: str, date=None, method=None, status=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    payments = t.payments
-    if _present(date):
-        start, end = _day_range(date)
-        payments = t.current_where("pos_payments", F.col("paid_at").between(ts_lit(start), ts_lit(end)))
-    return list_payments(payments, t.orders, date, method, status)
+    payments, orders = t.payments, t.orders
+    if _present(date) or _present(method) or _present(status):
+        payments = t.current_where("pos_payments", _payment_filter(date, method, status))
+        orders = t.current_for("pos_orders", id=payments.select("order_id"))
+    return list_payments(payments, orders, date, method, status)
 
 
 def payment_detail(payments: DataFrame, orders: DataFrame, lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -278,8 +291,11 @@ def payment_detail(payments: DataFrame, orders: DataFrame, lines: DataFrame, ids
 
 def payment_detail_job(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    frame = None if ids is None else spark.createDataFrame([(int(i),) for i in ids], "id bigint")
-    return payment_detail(t.payments, t.orders, t.lines, frame)
+    if ids is None:
+        return payment_detail(t.payments, t.orders, t.lines)
+    payments = t.current_ids("pos_payments", "id", ids)
+    orders = payments.select("order_id")
+    return payment_detail(payments, t.current_for("pos_orders", id=orders), t.current_for("order_lines", order_id=orders))
 
 
 # ---------------------------------------------------------------- staff

@@ -69,7 +69,7 @@ def upsert_partitions(
     staging: str,
     newest_first: list | None = None,
     resume: bool = False,
-) -> None:
+) -> bool:
     """Merge ``batch`` into the partitioned table at ``target`` by ``key``.
 
     Per key, the row that sorts first by ``newest_first`` (column orderings)
@@ -80,7 +80,7 @@ def upsert_partitions(
 
     With ``resume``, ``staging`` belongs to this batch alone: if an earlier run
     finished it, its rows are used again, so a run that was stopped while it
-    replaced partitions loses none.
+    replaced partitions loses none.  Returns whether that was so.
     """
     base = spark.read.parquet(target)
     batch = batch.select(*base.columns)
@@ -95,7 +95,8 @@ def upsert_partitions(
     order = list(newest_first or []) + [F.col("_from_batch").desc()]
     w = Window.partitionBy(key).orderBy(*order)
     merged = merged.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", "_from_batch")
-    if not (resume and path_exists(spark, f"{staging}/_SUCCESS")):
+    resumed = resume and path_exists(spark, f"{staging}/_SUCCESS")
+    if not resumed:
         write_table(merged, staging, partition_by)
     staged = spark.read.schema(base.schema).parquet(staging)
     # One row per partition that had rows and has none now.
@@ -105,6 +106,7 @@ def upsert_partitions(
     writer.option("partitionOverwriteMode", "dynamic").parquet(target)
     for value in emptied:
         staged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{target}/{partition_by}={value}")
+    return resumed
 
 
 def publish(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,39 @@ def test_renumbering_a_long_row_of_tables_leaves_no_duplicate(spark):
     assert len(set(numbers)) == n
 
 
+def _tables(spark, rows):
+    """Dining tables with these ids, numbers and statuses."""
+    tables = spark.createDataFrame([(i, n, s, T0) for i, n, s in rows], "id long, number string, status string, updated_at timestamp")
+    return tables.select(*[F.col(f.name) if f.name in tables.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TABLES.fields])
+
+
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    n, passes = 1000, []
+    tables = _tables(spark, [(i, f"n{i}", "available") for i in range(1, n + 1)])
+    # Every table takes the next one's number; the last one wants a number that is taken for good.
+    requests = [(i, T0, "table", "patch", i, {"number": f"n{i + 1}"}) for i in range(2, n)] + [(n, T0, "table", "patch", n, {"number": "n1"})]
+    judge = patches._judged
+    monkeypatch.setattr(patches, "_judged", lambda req: passes.append(1) or judge(req))
+    after, outcomes = patches.patch_tables(tables, spark.createDataFrame(requests, schemas.PATCH_REQUESTS))
+    assert {r.id: r.number for r in after.collect()} == {i: f"n{i}" for i in range(1, n + 1)}
+    assert {r.outcome for r in outcomes.collect()} == {"invalid_value"} and len(passes) <= 5
+
+
+def test_a_swap_of_numbers_stands(spark):
+    tables = _tables(spark, [(1, "a", "available"), (2, "b", "available"), (3, "c", "available")])
+    requests = [(1, T0, "table", "patch", 1, {"number": "b"}), (2, T0, "table", "patch", 2, {"number": "a"}), (3, T0, "table", "patch", 3, {"number": "A"})]
+    after, _ = patches.patch_tables(tables, spark.createDataFrame(requests, schemas.PATCH_REQUESTS))
+    assert {r.id: r.number for r in after.collect()} == {1: "b", 2: "a", 3: "c"}
+
+
+def test_a_rejected_request_mends_nothing(spark):
+    tables = _tables(spark, [(1, "a", "broken"), (2, "b", "available")])
+    requests = [(1, T0, "table", "patch", 1, {"status": "available", "number": "b"}), (2, T0, "table", "patch", 1, {"capacity": "6"})]
+    after, outcomes = patches.patch_tables(tables, spark.createDataFrame(requests, schemas.PATCH_REQUESTS))
+    assert {r.outcome for r in outcomes.collect()} == {"invalid_value"}
+    assert after.where("id = 1").first().status == "broken"
+
+
 def test_items_of_a_long_request_come_before_the_next_request(spark):
     requests = spark.createDataFrame([(1, [(1, 1)] * 10_001), (2, [(2, 1)])], "seq long, items array<struct<product_id:long,quantity:int>>")
     width = orders.request_width(requests)
@@ -83,4 +117,4 @@ def test_search_takes_a_backslash_as_it_is(spark):
 def test_accents_fold_alike_in_both_forms(spark):
     pairs = [("ế", "ế"), ("Ṣ", "Ṣ")]
     for a, b in spark.createDataFrame(pairs, "a string, b string").select(fold_key("a"), fold_key("b")).collect():
-        assert a == b and a.isascii()
+        assert a == b and not any(unicodedata.decomposition(ch) for ch in a)
