@@ -260,17 +260,22 @@ def set_item_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- creation
 
 
-def create_rows(requests: DataFrame, invalid: Column, unique_key: Column | None, defaults: dict[str, Column]) -> DataFrame:
+def create_rows(
+    requests: DataFrame, invalid: Column, unique_column: str | None, defaults: dict[str, Column], existing: DataFrame | None = None
+) -> DataFrame:
     """Creation requests: outcome per request and the new row's id.
 
-    A request is rejected 'invalid_value' when ``invalid`` holds, or when its
-    ``unique_key`` (if not null) equals that of an earlier accepted request.
-    Accepted requests get ids 1, 2, ... in seq order.  ``defaults`` are extra
-    columns of the created row.
+    A request is rejected 'invalid_value' when ``invalid`` holds, or when its ``unique_column`` (if not
+    null) equals, up to case and accents, that of an ``existing`` row or of an earlier accepted request.
+    Accepted requests get ids in seq order, after the largest existing one or from 1.  ``defaults`` are
+    extra columns of the created row.
     """
     staged = requests.withColumn("_bad", F.coalesce(invalid, F.lit(False)))
-    if unique_key is not None:
-        staged = staged.withColumn("_uk", unique_key)
+    if unique_column is not None:
+        staged = staged.withColumn("_uk", fold_key(unique_column))
+        if existing is not None:
+            taken = existing.select(fold_key(unique_column).alias("_uk"), F.lit(True).alias("_taken")).where("_uk is not null").distinct()
+            staged = staged.join(taken, "_uk", "left").withColumn("_bad", F.col("_bad") | F.coalesce("_taken", F.lit(False))).drop("_taken")
         first = (
             staged.where(~F.col("_bad") & F.col("_uk").isNotNull())
             .groupBy("_uk")
@@ -281,7 +286,8 @@ def create_rows(requests: DataFrame, invalid: Column, unique_key: Column | None,
         staged = staged.withColumn("_bad", F.col("_bad") | F.coalesce(dup, F.lit(False))).drop("_uk", "_first_seq")
     staged = staged.withColumn("outcome", F.when(F.col("_bad"), F.lit("invalid_value")).otherwise(F.lit(ACCEPTED)))
     accepted = gapless_rank(staged.where(~F.col("_bad")), "seq", "id", plan_blocks(requests, "seq"))
-    numbered = staged.join(accepted.select("seq", "id"), "seq", "left")
+    last = 0 if existing is None else existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = staged.join(accepted.select("seq", (F.col("id") + F.lit(last)).alias("id")), "seq", "left")
     for name, value in defaults.items():
         numbered = numbered.withColumn(name, value)
     return numbered.drop("_bad")
@@ -294,7 +300,7 @@ def _too_long(table: str, cols: tuple[str, ...]) -> Column:
     return cond
 
 
-def create_tables(requests: DataFrame) -> DataFrame:
+def create_tables(requests: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New dining tables: number required (at most 10 characters) and unique up to case and accents."""
     invalid = F.col("number").isNull() | (F.col("number") == "") | _too_long("dining_tables", ("number",))
     defaults = {
@@ -302,10 +308,10 @@ def create_tables(requests: DataFrame) -> DataFrame:
         "is_active": F.lit(True),
         "capacity": F.coalesce(F.col("capacity"), F.lit(schemas.DEFAULT_TABLE_CAPACITY)),
     }
-    return create_rows(requests, invalid, fold_key("number"), defaults)
+    return create_rows(requests, invalid, "number", defaults, existing)
 
 
-def create_categories(requests: DataFrame) -> DataFrame:
+def create_categories(requests: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New categories: a non-blank name of at most 50 characters, unique up to case and accents."""
     invalid = (
         F.col("name").isNull()
@@ -317,10 +323,10 @@ def create_categories(requests: DataFrame) -> DataFrame:
         "color": F.coalesce(F.col("color"), F.lit(schemas.DEFAULT_CATEGORY_COLOR)),
         "sort_order": F.coalesce(F.col("sort_order"), F.lit(0)),
     }
-    return create_rows(requests, invalid, fold_key("name"), defaults)
+    return create_rows(requests, invalid, "name", defaults, existing)
 
 
-def create_products(requests: DataFrame, categories: DataFrame) -> DataFrame:
+def create_products(requests: DataFrame, categories: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New products: name, a non-negative price and an existing category; a unique SKU."""
     known = categories.select(F.col("id").alias("_cat"), F.lit(True).alias("_cat_found"))
     req = requests.join(known, requests["category_id"] == known["_cat"], "left").drop("_cat")
@@ -339,10 +345,10 @@ def create_products(requests: DataFrame, categories: DataFrame) -> DataFrame:
         "preparation_time": F.coalesce(F.col("preparation_time"), F.lit(0)),
         "sort_order": F.coalesce(F.col("sort_order"), F.lit(0)),
     }
-    return create_rows(req, invalid, fold_key("sku"), defaults).drop("_cat_found")
+    return create_rows(req, invalid, "sku", defaults, existing).drop("_cat_found")
 
 
-def create_users(requests: DataFrame) -> DataFrame:
+def create_users(requests: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New staff members: a name of 1 to 100 characters and a role of supervisor or empleado."""
     invalid = (
         F.col("name").isNull()
@@ -350,7 +356,7 @@ def create_users(requests: DataFrame) -> DataFrame:
         | _too_long("staff_members", ("name",))
         | ~F.coalesce(F.col("role").isin(*schemas.STAFF_ROLES), F.lit(False))
     )
-    return create_rows(requests, invalid, None, {"is_active": F.lit(True)})
+    return create_rows(requests, invalid, None, {"is_active": F.lit(True)}, existing)
 
 
 def run_creates(spark: SparkSession, job: str, created: DataFrame, columns: list[str]) -> DataFrame:

@@ -37,9 +37,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, lookups: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the whole table at ``path``, replacing what was there.
 
+    Columns in ``lookups`` get Parquet Bloom filters, so a search for few of their values skips
+    the row groups that don't hold them.
+
     A partitioned table is range-partitioned on (partition, first column)
     first, so each task writes few partition folders and files stay large
     and balanced even when one partition holds a third of the rows.
@@ -50,6 +53,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    for column in lookups:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.parquet(path)
 
 

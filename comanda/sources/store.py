@@ -98,7 +98,8 @@ class Change:
         if not by_month:
             write_table(rows, path)
             return {WHOLE: [folder]}
-        write_table(rows.withColumn(MONTH, month_of("created_at")), path, MONTH)
+        lookups = tuple(c for c in ("id", "order_id") if c in rows.columns)
+        write_table(rows.withColumn(MONTH, month_of("created_at")), path, MONTH, lookups)
         months = [n for n in self.store._names(folder) if n.startswith(f"{MONTH}=")]
         return {m.split("=", 1)[1]: [f"{folder}/{m}"] for m in months}
 

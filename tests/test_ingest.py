@@ -81,6 +81,23 @@ def test_export_orders_json_one_document_per_order(spark):
     assert {"items", "table", "order_number"} <= set(parsed.columns)
     lines = Tables(spark, data_dir("odd")).lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     assert parsed.select(F.sum(F.size("items"))).first()[0] == lines.count()
+    item = parsed.select(F.explode("items").alias("i")).where("i.product is not null").first().i
+    assert item.product.id == item.product_id and item.product.name
+
+
+def test_a_search_for_few_ids_skips_row_groups(spark):
+    """Even ids only, so that the least and greatest id of a file can't rule out an odd one."""
+    path = os.path.join(tempfile.mkdtemp(), "orders")
+    rows = spark.range(300_000).selectExpr("id * 2 as id", "id * 6 as order_id", "timestamp '2024-05-01' as created_at", "timestamp '2024-05-01' as updated_at")
+    ingest.ingest_versioned(rows, path)
+
+    def rows_read(condition: str) -> int:
+        found = spark.read.parquet(path).where(condition)
+        assert found.count() <= 1 and len(found.collect()) <= 1
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read("id = 300001") == rows_read("order_id = 300001") == 0 < rows_read("id = 300002") < 300_000
 
 
 def test_load_if_empty_loads_once(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comanda import schemas
 from comanda.functions.text import fold_key
-from comanda.plans import listings, orders, patches
+from comanda.plans import changes, listings, orders, patches
 from comanda.session import job_folder
 from comanda.sources.storage import upsert_partitions, write_table
 from comanda.streaming.live import VersionedAggregate, completed_sales
@@ -53,6 +53,13 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert {r.outcome for r in outcomes.collect()} == {"invalid_value"} and len(passes) <= 5
 
 
+def test_new_tables_join_stored_ones(spark):
+    stored = _tables(spark, [(7, "B1", "available")])
+    requests = spark.createDataFrame([(1, "b1", None), (2, "c", 2), (3, "C", 2), (4, "d", None)], "seq long, number string, capacity int")
+    got = {r.seq: (r.outcome, r.id) for r in changes.create_tables(requests, stored).collect()}
+    assert got == {1: ("invalid_value", None), 2: ("accepted", 8), 3: ("invalid_value", None), 4: ("accepted", 9)}
+
+
 def test_a_swap_of_numbers_stands(spark):
     tables = _tables(spark, [(1, "a", "available"), (2, "b", "available"), (3, "c", "available")])
     requests = [(1, T0, "table", "patch", 1, {"number": "b"}), (2, T0, "table", "patch", 2, {"number": "a"}), (3, T0, "table", "patch", 3, {"number": "A"})]
