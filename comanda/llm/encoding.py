@@ -23,7 +23,7 @@ _WORDS = re.compile(f"[^{_SPACE}]+")
 _SPACED_WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
 #: Distinct units kept per Python worker, about 180 bytes each; beyond that the store starts anew.
-MAX_UNITS = 2_500_000
+MAX_UNITS = 1_000_000
 #: New units encoded in one call.
 UNITS_AT_ONCE = 500
 
