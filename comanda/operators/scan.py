@@ -5,7 +5,7 @@ single task, and a window without ``partitionBy`` sorts the whole table in
 one task.  Both break when one key (or the whole log) is large.  These scans
 split the order column into fixed ranges ("blocks"): each (key, block) is
 scanned by its own window, each block is summarised by an aggregate, and the
-block summaries of a key -- at most ``max_blocks`` rows per key -- are scanned
+block summaries of a key -- one row per block -- are scanned
 to get what every block starts from.  The result is joined back on
 (key, block).
 
@@ -14,10 +14,8 @@ the scan is planned, so blocks hold about equal numbers of rows however the
 values are spread, and a recomputed task after an executor loss sees the
 same blocks.  The order column must be unique within a key.
 
-Sizing the blocks counts the rows.  When the whole input is below
-``direct_limit`` rows, the scans use one plain window per key instead: with
-the size checked, even a key holding every row fits one task, and the plan
-has far fewer stages.
+The number of blocks follows the number of rows.  Where all rows fit one block there is nothing
+to carry, and the summaries and the join are left out.
 """
 
 from __future__ import annotations
@@ -34,33 +32,23 @@ BLOCK = "_block"
 @dataclass(frozen=True)
 class Blocks:
     splits: tuple[float, ...]
-    direct: bool = False
+
+    @property
+    def single(self) -> bool:
+        return not self.splits
 
     def scaled(self, factor: int) -> "Blocks":
         """The same blocks for an order column multiplied by ``factor``."""
-        return Blocks(tuple(s * factor for s in self.splits), self.direct)
+        return Blocks(tuple(s * factor for s in self.splits))
 
 
-def plan_blocks(
-    df: DataFrame,
-    order: str,
-    rows_per_block: int = 1_000_000,
-    max_blocks: int = 4096,
-    direct_limit: int = 2_000_000,
-) -> Blocks:
-    """Ranges of ``order`` holding about ``rows_per_block`` rows each.
-
-    The row count is read back first; at most ``direct_limit`` rows in all
-    means plain windows will do.  Otherwise the range boundaries are
-    approximate quantiles (at most ``max_blocks`` of them) of ``order``.
-    """
+def plan_blocks(df: DataFrame, order: str, rows_per_block: int = 1_000_000) -> Blocks:
+    """Ranges of ``order`` holding about ``rows_per_block`` rows each, from a count and approximate quantiles."""
     n = df.select(order).where(F.col(order).isNotNull()).count()
-    if n <= direct_limit:
-        return Blocks((), True)
-    blocks = max(1, min(max_blocks, -(-n // rows_per_block)))
+    blocks = max(1, -(-n // rows_per_block))
     probabilities = [i / blocks for i in range(1, blocks)]
     cuts = df.approxQuantile(order, probabilities, 1.0 / (4 * blocks)) if probabilities else []
-    return Blocks(tuple(sorted(set(float(c) for c in cuts))), False)
+    return Blocks(tuple(sorted(set(float(c) for c in cuts))))
 
 
 def with_block(df: DataFrame, order: str, blocks: Blocks) -> DataFrame:
@@ -87,7 +75,7 @@ def running_sums(
     """
     agg = {"sum": F.sum, "min": F.min}[how]
     blocks = blocks or plan_blocks(df, order)
-    if blocks.direct:
+    if blocks.single:
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         out = df
         for name, expr in values.items():
@@ -118,8 +106,7 @@ def running_sums(
 def gapless_rank(df: DataFrame, order: str, name: str = "rank", blocks: Blocks | None = None) -> DataFrame:
     """Number the rows 1..n by ``order`` (unique) across the whole frame, without gaps.
 
-    Block counts are at most ``max_blocks`` rows, so their offsets are
-    broadcast with a proven size bound.
+    The offsets of the blocks are broadcast: one row for about a million of the frame's.
     """
     return running_sums(df, [], order, {name: F.lit(1).cast("long")}, blocks)
 
@@ -140,7 +127,7 @@ def running_last(
     """
     blocks = blocks or plan_blocks(df, order)
     end = 0 if inclusive else -1
-    if blocks.direct:
+    if blocks.single:
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
         return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
     staged = with_block(df, order, blocks)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from comanda.functions.periods import ts_lit
 from comanda.plans.common import Tables, is_true
 from comanda.plans.reports import product_daily_sales
 from comanda.session import materialize
@@ -174,9 +175,25 @@ def forecast_product_demand(
     )
 
 
+def recent_lines(t: Tables, days: int = 28) -> DataFrame:
+    """The current order lines of the last ``days`` days with sales in them, found without reading older ones.
+
+    Looks back from the newest line, further each time, until there is a sale.
+    """
+    bounds = t.raw("order_lines").agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+    if bounds[1] is None:
+        return t.lines
+    last, back = None, 1
+    while last is None and back <= 2 * ((bounds[1] - bounds[0]).days + 1):
+        since = F.col("created_at") >= ts_lit(bounds[1] - dt.timedelta(days=back - 1))
+        last = t.current_where("order_lines", since & (F.col("status") != "cancelled")).agg(F.max(F.to_date("created_at"))).first()[0]
+        back *= 2
+    return t.current_where("order_lines", F.col("created_at") >= ts_lit((last or bounds[1]) - dt.timedelta(days=days - 1)))
+
+
 def forecast_product_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return forecast_product_demand(t.lines, t.products)
+    return forecast_product_demand(recent_lines(t), t.products)
 
 
 def days_of_cover(lines: DataFrame, products: DataFrame, as_of=None, days: int = 28) -> DataFrame:
@@ -208,4 +225,4 @@ def days_of_cover(lines: DataFrame, products: DataFrame, as_of=None, days: int =
 
 def days_of_cover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return days_of_cover(t.lines, t.products)
+    return days_of_cover(recent_lines(t), t.products)

@@ -95,8 +95,8 @@ def test_stock_ledger_matches_loop_with_odd_rows(spark):
     from comanda.operators.scan import plan_blocks
 
     want = seq.stock_ledger(opening, moves)
-    for limit in (0, 10**9):
-        blocks = plan_blocks(movements, "seq", rows_per_block=200, direct_limit=limit)
+    for size in (200, 10**6):
+        blocks = plan_blocks(movements, "seq", rows_per_block=size)
         got = {(r.product_id, r.seq): r.stock for r in flows.stock_ledger(products, movements, blocks).collect()}
         assert got == want
 

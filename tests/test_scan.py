@@ -19,12 +19,11 @@ def _frame(spark, n=3000, seed=7):
     return rows, spark.createDataFrame(rows, "k long, seq long, v long")
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**9])
-def test_running_sums_and_last_match_a_loop(spark, direct_limit):
+@pytest.mark.parametrize("size", [97, 10**6])
+def test_running_sums_and_last_match_a_loop(spark, size):
     rows, df = _frame(spark)
-    blocks = scan.plan_blocks(df, "seq", rows_per_block=97, direct_limit=direct_limit)
-    assert blocks.direct == (direct_limit > 0)
-    assert blocks.direct or len(blocks.splits) > 10
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=size)
+    assert blocks.single == (size > 97) and (blocks.single or len(blocks.splits) > 10)
     got = scan.running_sums(df, ["k"], "seq", {"s": df["v"]}, blocks)
     got = scan.running_sums(got, ["k"], "seq", {"m": got["v"]}, blocks, how="min")
     got = scan.running_last(got, ["k"], "seq", "v", "last_in", True, blocks)
@@ -40,10 +39,10 @@ def test_running_sums_and_last_match_a_loop(spark, direct_limit):
         assert got[(k, seq)] == (sums[k], mins.get(k), last.get(k), before)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**9])
-def test_gapless_rank(spark, direct_limit):
+@pytest.mark.parametrize("size", [50, 10**6])
+def test_gapless_rank(spark, size):
     rows, df = _frame(spark, 2000, 3)
-    blocks = scan.plan_blocks(df, "seq", rows_per_block=50, direct_limit=direct_limit)
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=size)
     got = scan.gapless_rank(df, "seq", "r", blocks).collect()
     assert sorted((r.seq, r.r) for r in got) == [(s, i + 1) for i, s in enumerate(sorted(r[1] for r in rows))]
 
@@ -52,7 +51,7 @@ def test_blocks_stay_balanced_when_order_values_cluster(spark):
     # Made-up sequence numbers: two dense runs very far apart.
     seqs = list(range(1, 1501)) + list(range(10**12, 10**12 + 1500))
     df = spark.createDataFrame([(s % 3, s, 1) for s in seqs], "k long, seq long, v long")
-    blocks = scan.plan_blocks(df, "seq", rows_per_block=100, direct_limit=0)
+    blocks = scan.plan_blocks(df, "seq", rows_per_block=100)
     sizes = [r["count"] for r in scan.with_block(df, "seq", blocks).groupBy(scan.BLOCK).count().collect()]
     assert max(sizes) <= 3 * 100
     got = {r.seq: r.r for r in scan.gapless_rank(df, "seq", "r", blocks).collect()}
