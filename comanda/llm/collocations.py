@@ -36,7 +36,7 @@ from comanda.llm.corpus import read_corpus
 from comanda.llm.shingles import BASE, mix, span_hashes, text_buffer, text_slices, word_spans
 from comanda.session import materialize
 
-SUPPORT, SHARDS = 10, 4
+SUPPORT, SHARDS = 10, 2
 #: Bits of the table that phrases found in any shard are marked in: 8 MB.
 TABLE_BITS = 1 << 26
 #: Phrases listed for each language.
@@ -117,7 +117,7 @@ def locally_frequent(docs: DataFrame, sizes: tuple[int, ...], support: int, tabl
                 phrases = Phrases(part.column(0), part.column(1))
                 for size in sizes:
                     keys, n = np.unique(phrases.possible(size, shared.value)[1], return_counts=True)
-                    # The two highest bits make room for the shard; the table uses the lowest.
+                    # The highest bits make room for the shard; the table uses the lowest.
                     keys = (keys & np.uint64((1 << 62) - 1)) | (shard << np.uint64(62))
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
