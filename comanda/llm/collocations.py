@@ -37,8 +37,10 @@ from comanda.llm.shingles import BASE, mix, span_hashes, text_buffer, text_slice
 from comanda.session import materialize
 
 SUPPORT, SHARDS = 10, 2
-#: Bits of the table that phrases found in any shard are marked in: 8 MB.
-TABLE_BITS = 1 << 26
+#: The table that phrases found in any shard are marked in has 2 to the power of this many bits, 16 MB; each phrase sets two.
+TABLE_POWER = 27
+#: Bytes of text searched together.
+TEXT_AT_ONCE = 2 << 20
 #: Phrases listed for each language.
 LISTED = 2000
 
@@ -91,16 +93,20 @@ class Phrases:
 
 
 def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys & np.uint64(TABLE_BITS - 1)
-    return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    """Whether both bits of each hash are set."""
+    found = np.ones(len(keys), bool)
+    for shift in (0, TABLE_POWER):
+        bit = (keys >> np.uint64(shift)) & np.uint64((1 << TABLE_POWER) - 1)
+        found &= (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
     """A table in which the hashes ``key`` are marked; its rows combine on the executors."""
-    bit = F.col("key").bitwiseAND(TABLE_BITS - 1)
-    cells = keys.select(F.shiftright(bit, 6).alias("cell"), F.expr(f"shiftleft(1L, cast(key & 63 as int))").alias("bits"))
+    bits = F.array(*[F.shiftright("key", shift).bitwiseAND((1 << TABLE_POWER) - 1) for shift in (0, TABLE_POWER)])
+    cells = keys.select(F.explode(bits).alias("bit")).select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("bits"))
     found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
+    table = np.zeros((1 << TABLE_POWER) // 64, np.uint64)
     table[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
@@ -113,7 +119,7 @@ def locally_frequent(docs: DataFrame, sizes: tuple[int, ...], support: int, tabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
         for batch in batches:
-            for part in text_slices(batch, 0):
+            for part in text_slices(batch, 0, TEXT_AT_ONCE):
                 phrases = Phrases(part.column(0), part.column(1))
                 for size in sizes:
                     keys, n = np.unique(phrases.possible(size, shared.value)[1], return_counts=True)
@@ -133,7 +139,7 @@ def global_counts(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 0):
+            for part in text_slices(batch, 0, TEXT_AT_ONCE):
                 phrases = Phrases(part.column(0), part.column(1))
                 names = pa.array(phrases.names, pa.string())
                 totals = np.bincount(phrases.language, minlength=len(names))
