@@ -37,6 +37,10 @@ NOTICES = {
     "You may obtain a copy of the License at": "apache",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation": "gpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met": "bsd",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -99,7 +103,13 @@ def license_places(docs: DataFrame, phrases: dict[str, str], notices: dict[str,
     # A span much longer than its template is no copy, however many votes it has.
     similarity = F.when(F.length("own") <= 2 * F.length("body"), 1 - F.levenshtein("own", "body") / longest).otherwise(0.0)
     noticed = found.select("doc_id", "label", F.lit(False).alias("exact"), F.col("low").cast("long").alias("start"), similarity.alias("similarity"))
-    return named.unionByName(noticed.where(F.col("similarity") >= SIMILARITY).distinct())
+    noticed = noticed.where(F.col("similarity") >= SIMILARITY).distinct()
+    # Notices of one family differ by a word: of those that begin at one place the most similar counts.
+    by_place = Window.partitionBy("doc_id").orderBy("start", "label")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(by_place) > 2 * SHIFT, F.lit(True))
+    noticed = noticed.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(by_place))
+    best = F.max("similarity").over(Window.partitionBy("doc_id", "place"))
+    return named.unionByName(noticed.withColumn("best", best).where("similarity = best").drop("apart", "place", "best"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:

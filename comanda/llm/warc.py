@@ -179,7 +179,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, kept)
 
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    # Paths take few bytes: without a number Spark would merge the partitions, and one task would read all archives.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(tasks, "path").mapInArrow(read, schema)
 
 
 def archived_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

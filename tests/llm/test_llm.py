@@ -193,6 +193,22 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(docs.where("false")).count() == 0
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    """The notices stand in made-up texts, one of them with a slip."""
+    gpl, lgpl, agpl = (next(n for n, label in license_scan.NOTICES.items() if label == x) for x in ("gpl", "lgpl", "agpl"))
+    texts = [f"see here: {gpl}.", f"see here: {lgpl}.", f"see here: {agpl}.", f"{agpl} and also {lgpl}".replace("redistribute", "distribute"), f"{gpl} {'filler ' * 30} {lgpl}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()] == ["gpl", "lgpl", "agpl", "agpl,lgpl", "gpl,lgpl"]
+
+
+def test_archives_are_read_in_parallel(spark):
+    pages = spark.createDataFrame([(i, f"http://made.up/{i}", f"<p>{i}</p>") for i in range(60)], "page_id long, url string, html string")
+    archives = warc.write_archives(warc.with_revisits(pages).repartition(12), job_folder(spark, "warc-test"))
+    read = warc.read_archives(archives, payloads=False)
+    assert archives.count() > 4 and read.count() == 60
+    assert read.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
 def test_line_dedup(spark):
     line = "a rather long sentence about rivers, stones and clouds that stands in many documents of this corpus and says little"
     near = line.replace("little", "littler")
