@@ -1,0 +1,20 @@
+"""Token ids from stored words equal the tokenizer's own, also when the store overflows."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from comanda.llm import encoding
+from comanda.llm.corpus import tokenizer_file
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_full_store_keeps_ids_right(monkeypatch, name):
+    monkeypatch.setattr(encoding, "MAX_UNITS", 12)
+    encoder = encoding.UnitEncoder(tokenizer_file(name))
+    texts = ["", "  ", "the cat sat.\n\nThe  cat", "one two three four five six seven eight", "the cat sat on five mats!", "Ünï cödé?! 漢字 the cat"]
+    for text in texts * 3:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.older
