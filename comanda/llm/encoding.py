@@ -9,7 +9,6 @@ words so often that this saves most of the encoding time.
 
 from __future__ import annotations
 
-import os
 import re
 from functools import lru_cache
 
@@ -23,19 +22,16 @@ _WORDS = re.compile(f"[^{_SPACE}]+")
 #: A word with the one space before it; all but the last of a run of white space; any single white space.
 _SPACED_WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
-#: Distinct units kept per Python worker, about 180 bytes each, in two halves.  When the newer half is full, it
-#: replaces the older one; units met again move to the newer half, so frequent ones are not encoded anew.
+#: Distinct units kept per Python worker, about 180 bytes each; beyond that the store starts anew.
 MAX_UNITS = 1_000_000
 #: New units encoded in one call.
-UNITS_AT_ONCE = 100
+UNITS_AT_ONCE = 500
 
 
 class UnitEncoder:
     """Gives the ids of a text as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        # Spark runs a task on every core already; threads of the tokenizer's own would only wait for each other.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = len(self._ids("a  b")) > len(self._ids("a b"))
@@ -43,7 +39,6 @@ class UnitEncoder:
         self.bar = "\n" if self.keeps_space else "\0"
         self.bar_id = self._ids(self.bar)
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -55,14 +50,9 @@ class UnitEncoder:
 
     def encode(self, text: str) -> bytes:
         units, known = self.units(text), self.known
-        if len(known) > MAX_UNITS // 2:
-            self.older, self.known = known, {}
-            known = self.known
+        if len(known) > MAX_UNITS:
+            known.clear()
         new = set(units).difference(known)
-        if new and self.older:
-            again = {unit: self.older[unit] for unit in new if unit in self.older}
-            known.update(again)
-            new.difference_update(again)
         if new:
             self._learn(new)
         return b"".join(map(known.__getitem__, units))
@@ -81,8 +71,7 @@ class UnitEncoder:
         for low in range(0, len(plain), UNITS_AT_ONCE):
             some = plain[low : low + UNITS_AT_ONCE]
             text = self.bar.join(some) if self.keeps_space else f" {self.bar} ".join(some)
-            # Unlike encode(), this keeps no places in the text.
-            [coded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
             ids = np.array(coded.ids, dtype="<u4")
             ends = np.append(np.flatnonzero(ids == self.bar_id[0]), len(ids)) * 4
             raw, start = ids.tobytes(), 0
