@@ -108,3 +108,11 @@ def test_load_if_empty_loads_once(spark):
     assert load_if_empty(spark, rows, target) is True
     assert load_if_empty(spark, rows.limit(1), target) is False
     assert spark.read.parquet(target).count() == 2
+
+
+def test_exported_orders_take_less_space_than_their_text(spark):
+    out = os.path.join(tempfile.mkdtemp(), "orders")
+    documents = ingest.export_orders_json_job(spark, data_dir("sf0.01"), out)
+    text = documents.agg(F.sum(F.octet_length("document"))).first()[0]
+    stored = sum(os.path.getsize(os.path.join(out, name)) for name in os.listdir(out))
+    assert stored < text / 4
