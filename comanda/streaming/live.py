@@ -7,21 +7,24 @@ streaming aggregations only add, so each micro-batch is handled in
 ``foreachBatch`` with two pieces of state under the query's checkpoint
 folder:
 
-* ``current`` -- the current version of every row seen so far, partitioned
-  by a hash bucket of the id, merged batch by batch;
+* ``versions/batch=N`` -- the rows of batch N that were newer than all before;
 * ``totals/batch=N`` -- the aggregate after batch N, a small table.
 
-For batch N the job keeps the batch rows newer than the stored version,
-retracts the stored versions' contributions, adds the new ones, and writes
-``totals/batch=N`` from ``totals`` of the previous batch; then it merges the
-rows into ``current``.  A batch that is replayed after a failure finds its
-totals already written (marked by ``_SUCCESS``) and only redoes the merge,
-which is idempotent, so nothing is counted twice or lost.
+For batch N the job keeps the batch rows newer than the stored version and
+writes them; then it retracts the stored versions' contributions, adds the new
+ones, and writes ``totals/batch=N`` from ``totals`` of the previous batch.
+Stored rows are never rewritten, so a batch writes no more than it brings.
+Each folder counts once it is complete (marked by ``_SUCCESS``); a batch that is
+replayed after a failure writes only what is missing, from the state before
+it, so nothing is counted twice or lost.
+
+By default a run takes all files that have arrived as one batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,7 @@ from comanda import schemas
 from comanda.functions.money import mean_half_up
 from comanda.operators.latest import latest_rows
 from comanda.session import job_folder, use_utc
-from comanda.sources.storage import path_exists, upsert_partitions, write_table
-
-BUCKETS = 64
+from comanda.sources.storage import path_exists
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,15 +42,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of table ``name`` in ``data_dir``, under its declared schema.
 
     The table is either a folder ``<name>.parquet/`` of files or a single
     file of that name beside other tables; files are taken in arrival order,
-    ``files_per_batch`` at a time.
+    ``files_per_batch`` at a time, or all that have arrived.
     """
     schema = schemas.RAW_SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
@@ -96,8 +99,8 @@ class VersionedAggregate:
         self.measures = measures
 
     @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
+    def versions_path(self) -> str:
+        return f"{self.root}/versions"
 
     @property
     def totals_path(self) -> str:
@@ -109,44 +112,36 @@ class VersionedAggregate:
             return None
         return self.spark.read.parquet(f"{self.totals_path}/batch={done[-1]}")
 
+    def versions(self, before: int, columns: list[str]) -> DataFrame | None:
+        """All stored rows of the batches before one; a key can have several versions."""
+        paths = [f"{self.versions_path}/batch={b}" for b in _committed_batches(self.spark, self.versions_path) if b < before]
+        parts = [self.spark.read.parquet(*paths).select(*columns)] if paths else []
+        # State of an earlier layout: one table of current rows.
+        if path_exists(self.spark, f"{self.root}/current/_SUCCESS"):
+            parts.append(self.spark.read.parquet(f"{self.root}/current").select(*columns))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        newest = latest_rows(batch, self.key, self.version).withColumn(
-            "_bucket", F.pmod(F.xxhash64(self.key), F.lit(BUCKETS))
-        )
-        # A first write that was stopped leaves a folder without this mark, and is repeated.
-        has_state = path_exists(spark, f"{self.current_path}/_SUCCESS")
-        if has_state:
-            stored = spark.read.parquet(self.current_path)
-            old = stored.join(newest.select(self.key, F.col(self.version).alias("_new_v")), self.key)
-            fresh = newest.join(
-                stored.select(self.key, F.col(self.version).alias("_old_v")), self.key, "left"
-            ).where(F.col("_old_v").isNull() | (F.col(self.version) > F.col("_old_v"))).drop("_old_v")
-            replaced = old.where(F.col(self.version) < F.col("_new_v")).drop("_new_v")
-        else:
-            fresh, replaced = newest, None
+        spark, path = self.spark, f"{self.versions_path}/batch={batch_id}"
+        known = self.versions(batch_id, batch.columns)
+        if batch_id not in _committed_batches(spark, self.versions_path):
+            fresh = latest_rows(batch, self.key, self.version)
+            if known is not None:
+                stored = known.groupBy(self.key).agg(F.max(self.version).alias("_old_v"))
+                fresh = fresh.join(stored, self.key, "left").where(F.col("_old_v").isNull() | (F.col(self.version) > F.col("_old_v")))
+            fresh.select(*batch.columns).write.mode("overwrite").parquet(path)
         if batch_id not in _committed_batches(spark, self.totals_path):
+            fresh = spark.read.schema(batch.schema).parquet(path)
             parts = [self.contribution(fresh).select(*self.groups, *self.measures)]
-            if replaced is not None:
-                retract = self.contribution(replaced).select(
-                    *self.groups, *[(-F.col(m)).alias(m) for m in self.measures]
-                )
-                parts.append(retract)
+            if known is not None:
+                replaced = latest_rows(known.join(fresh.select(self.key), self.key, "left_semi"), self.key, self.version)
+                parts.append(self.contribution(replaced).select(*self.groups, *[(-F.col(m)).alias(m) for m in self.measures]))
             previous = self.totals(before=batch_id)
             if previous is not None:
                 parts.append(previous)
-            merged = parts[0]
-            for p in parts[1:]:
-                merged = merged.unionByName(p)
+            merged = reduce(DataFrame.unionByName, parts)
             totals = merged.groupBy(*self.groups).agg(*[F.sum(m).alias(m) for m in self.measures])
             totals.write.mode("overwrite").parquet(f"{self.totals_path}/batch={batch_id}")
-        if has_state:
-            upsert_partitions(
-                spark, self.current_path, fresh, self.key, "_bucket", f"{self.root}/staging/batch={batch_id}",
-                [F.col(self.version).desc_nulls_last()], resume=True,
-            )
-        else:
-            write_table(fresh, self.current_path, "_bucket")
 
     def run(self, source: DataFrame, checkpoint: str) -> DataFrame:
         """Run the stream over everything available now; return the latest totals."""
@@ -180,11 +175,12 @@ def completed_sales(payments: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-day completed sales kept current while the payment export streams in."""
     root = _job_root(spark, "stream_daily_sales", root)
     agg = VersionedAggregate(spark, root, "id", "updated_at", completed_sales, ["sale_date"], ["transactions", "revenue"])
-    totals = agg.run(read_stream(spark, data_dir, "pos_payments", files_per_batch), f"{root}/checkpoint")
+    source = read_stream(spark, data_dir, "pos_payments", files_per_batch)
+    totals = agg.run(source, f"{root}/checkpoint")
     return totals.where((F.col("transactions") > 0) & F.col("sale_date").isNotNull()).select(
         "sale_date",
         "transactions",
@@ -201,12 +197,13 @@ def status_contribution(orders: DataFrame) -> DataFrame:
 
 
 def stream_order_status_counts(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Live count of orders by current status while the order export streams in."""
     root = _job_root(spark, "stream_order_status_counts", root)
     agg = VersionedAggregate(spark, root, "id", "updated_at", status_contribution, ["status"], ["count"])
-    totals = agg.run(read_stream(spark, data_dir, "pos_orders", files_per_batch), f"{root}/checkpoint")
+    source = read_stream(spark, data_dir, "pos_orders", files_per_batch)
+    totals = agg.run(source, f"{root}/checkpoint")
     return totals.where(F.col("count") > 0).select("status", "count")
 
 
@@ -224,12 +221,13 @@ def backlog_contribution(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_kitchen_backlog(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_kitchen_backlog(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Live kitchen backlog per product while order lines stream in."""
     root = _job_root(spark, "stream_kitchen_backlog", root)
     agg = VersionedAggregate(
         spark, root, "id", "updated_at", backlog_contribution, ["product_id"],
         ["pending_lines", "preparing_lines", "units", "_lines"],
     )
-    totals = agg.run(read_stream(spark, data_dir, "order_lines", files_per_batch), f"{root}/checkpoint")
+    source = read_stream(spark, data_dir, "order_lines", files_per_batch).select("id", "updated_at", "product_id", "status", "quantity")
+    totals = agg.run(source, f"{root}/checkpoint")
     return totals.where(F.col("_lines") > 0).select("product_id", "pending_lines", "preparing_lines", "units")

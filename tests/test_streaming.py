@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from comanda.plans import orders as flows
@@ -41,11 +43,11 @@ def test_daily_sales_survives_restart_and_late_versions(spark):
     root = os.path.join(folder, "state")
     splitter = _split(spark, "pos_payments", 6, folder)
     next(splitter)
-    first = live.stream_daily_sales(spark, folder, root)
+    first = live.stream_daily_sales(spark, folder, root, files_per_batch=1)
     assert first.count() > 0
     for _ in splitter:
         pass
-    final = live.stream_daily_sales(spark, folder, root)
+    final = live.stream_daily_sales(spark, folder, root, files_per_batch=1)
     assert_same(final, data_dir("odd"), DAILY_SQL)
 
 
@@ -73,8 +75,43 @@ def test_order_intake_in_batches_equals_whole_log(spark):
     cuts = [bounds[i].seq for i in (0, n // 3, 2 * n // 3)] + [bounds[-1].seq + 1]
     for lo, hi in zip(cuts, cuts[1:]):
         requests.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(target)
-    got = intake.stream_order_intake(spark, data_dir("odd"), os.path.join(folder, "state"), requests_dir=folder)
+    got = intake.stream_order_intake(spark, data_dir("odd"), os.path.join(folder, "state"), files_per_batch=1, requests_dir=folder)
     t = Tables(spark, data_dir("odd"))
     whole, _ = flows.create_orders(t.order_requests, t.products, t.orders, t.tables)
     cols = ["seq", "outcome", "order_id", "order_number", "subtotal", "tax_amount", "total"]
     assert rows_of(got.select(*cols)) == rows_of(whole.select(*cols))
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [live.stream_daily_sales, live.stream_order_status_counts, live.stream_kitchen_backlog],
+)
+def test_all_files_that_have_arrived_make_one_batch(spark, stream):
+    folder = tempfile.mkdtemp()
+    root = os.path.join(folder, "state")
+    for name in ("pos_payments", "pos_orders", "order_lines", "line_status_changes", "order_requests", "menu_products", "dining_tables"):
+        read_raw(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    stream(spark, folder, root)
+    assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_a_batch_leaves_stored_rows_as_they_are(spark):
+    root = tempfile.mkdtemp()
+    agg = live.VersionedAggregate(spark, root, "id", "updated_at", live.status_contribution, ["status"], ["count"])
+    batches = [[(i, 1, "open") for i in range(20)], [(0, 2, "paid"), (1, 0, "paid"), (20, 1, "open")], [(0, 3, "open"), (0, 2, "paid")]]
+    files = set()
+    for n, rows in enumerate(batches):
+        agg.process(spark.createDataFrame(rows, "id long, updated_at long, status string"), n)
+        now = {(path, os.stat(path).st_mtime_ns) for path in map(str, Path(root).rglob("*.parquet"))}
+        assert files < now
+        files = now
+    assert rows_of(agg.totals().where("count > 0")) == [("open", 21)]
+
+
+def test_state_of_the_earlier_layout_is_read(spark):
+    root, schema = tempfile.mkdtemp(), "id long, updated_at long, status string"
+    spark.createDataFrame([(1, 1, "open"), (2, 1, "open")], schema).write.parquet(f"{root}/current")
+    spark.createDataFrame([("open", 2)], "status string, count long").write.parquet(f"{root}/totals/batch=0")
+    agg = live.VersionedAggregate(spark, root, "id", "updated_at", live.status_contribution, ["status"], ["count"])
+    agg.process(spark.createDataFrame([(1, 2, "paid")], schema), 1)
+    assert rows_of(agg.totals()) == [("open", 1), ("paid", 1)]
