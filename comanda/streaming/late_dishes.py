@@ -69,7 +69,7 @@ def late_dishes(states: DataFrame, products: DataFrame) -> DataFrame:
     return due.where((F.col("served_at") > F.col("due_at")) | overdue).withColumn("minutes_late", F.floor(late / 60_000_000))
 
 
-def stream_late_dishes(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_late_dishes(spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Take in all lines and status changes that have arrived since the last run, and give the alerts as they now stand."""
     use_utc(spark)
     root = root or job_folder(spark, "stream_late_dishes")

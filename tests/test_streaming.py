@@ -14,6 +14,7 @@ from comanda.plans import orders as flows
 from comanda.plans.common import Tables
 from comanda.sources.tables import read_raw
 from comanda.streaming import intake, live
+from comanda.streaming.late_dishes import stream_late_dishes
 from helpers import assert_same, data_dir, rows_of
 
 
@@ -84,7 +85,7 @@ def test_order_intake_in_batches_equals_whole_log(spark):
 
 @pytest.mark.parametrize(
     "stream",
-    [live.stream_daily_sales, live.stream_order_status_counts, live.stream_kitchen_backlog],
+    [live.stream_daily_sales, live.stream_order_status_counts, live.stream_kitchen_backlog, stream_late_dishes],
 )
 def test_all_files_that_have_arrived_make_one_batch(spark, stream):
     folder = tempfile.mkdtemp()
