@@ -202,7 +202,7 @@ def stream_order_status_counts(
     """Live count of orders by current status while the order export streams in."""
     root = _job_root(spark, "stream_order_status_counts", root)
     agg = VersionedAggregate(spark, root, "id", "updated_at", status_contribution, ["status"], ["count"])
-    source = read_stream(spark, data_dir, "pos_orders", files_per_batch)
+    source = read_stream(spark, data_dir, "pos_orders", files_per_batch).select("id", "updated_at", "status")
     totals = agg.run(source, f"{root}/checkpoint")
     return totals.where(F.col("count") > 0).select("status", "count")
 
