@@ -179,7 +179,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = No
     """Per-day completed sales kept current while the payment export streams in."""
     root = _job_root(spark, "stream_daily_sales", root)
     agg = VersionedAggregate(spark, root, "id", "updated_at", completed_sales, ["sale_date"], ["transactions", "revenue"])
-    source = read_stream(spark, data_dir, "pos_payments", files_per_batch)
+    source = read_stream(spark, data_dir, "pos_payments", files_per_batch).select("id", "updated_at", "status", "paid_at", "amount_paid")
     totals = agg.run(source, f"{root}/checkpoint")
     return totals.where((F.col("transactions") > 0) & F.col("sale_date").isNotNull()).select(
         "sale_date",
