@@ -23,7 +23,7 @@ from comanda.streaming.live import _committed_batches, _job_root, read_stream
 
 
 def stream_order_intake(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = 1,
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None,
     tax_rate: str = schemas.DEFAULT_TAX_RATE, requests_dir: str | None = None,
 ) -> DataFrame:
     """Apply new-order requests per micro-batch; return the outcome of every request so far.

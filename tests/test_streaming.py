@@ -85,7 +85,7 @@ def test_order_intake_in_batches_equals_whole_log(spark):
 
 @pytest.mark.parametrize(
     "stream",
-    [live.stream_daily_sales, live.stream_order_status_counts, live.stream_kitchen_backlog, stream_late_dishes],
+    [live.stream_daily_sales, live.stream_order_status_counts, live.stream_kitchen_backlog, stream_late_dishes, intake.stream_order_intake],
 )
 def test_all_files_that_have_arrived_make_one_batch(spark, stream):
     folder = tempfile.mkdtemp()
