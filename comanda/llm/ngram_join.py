@@ -3,20 +3,20 @@
 Two documents link when their sets of word shingles have a Jaccard similarity of at
 least ``percent`` / 100.  The result is each document's connected component.
 
-*Prefixes.*  Shingles have one global order: first those that hold a word which is
-rare in the corpus, then those made of frequent words only.  A document of ``n``
-shingles can miss at most ``t = n - ceil(n * percent / 100)`` of them in a partner, so
-any ``t + 1`` leading shingles include a common one.  Rare shingles are indexed one by
-one.  Where a document has too few of them, its prefix is extended into the frequent
+*Prefixes.*  Shingles have one global order, the rarest in the corpus first.  How often they
+occur is counted by hash in a table of fixed size, which decides the order and nothing else.
+A document of ``n`` shingles can miss at most ``t = n - ceil(n * percent / 100)`` of them in a
+partner, so any ``t + 1`` leading shingles include a common one.  Rare shingles are indexed one
+by one.  Where a document has too few of them, its prefix is extended into the frequent
 ones, which are dealt into parts by their hash and indexed as pairs within a part; a
 part with ``k`` shingles of the prefix counts for ``k - 1``, since one common shingle
 alone makes no common pair.  No link is lost, and text that many documents
 share brings together only documents that share much of it.
 
-*Large groups.*  Documents with equal sets are joined as one.  In each index entry all
-documents are compared with a pivot, the one with the fewest rare shingles, which is the
-most typical; then only documents still in another component than the pivot's
-are compared with the rest.  So a group of copies costs about one comparison a member.
+*Large groups.*  Documents with equal sets are joined as one.  Each index entry has a pivot, the
+document with the fewest rare shingles, which is the most typical.  A document is compared with
+the most typical of its pivots, then with those still in another component, and only where that
+leaves it apart with the rest.  So a group of copies costs about one comparison a member.
 
 *Verification.*  Counts of shingles by hash class bound the difference of two sets from
 below; only pairs within the bound have their full sets compared.
@@ -33,54 +33,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comanda.llm.components import connected_components
-from comanda.llm.corpus import read_corpus, shared_entries, small_side
+from comanda.llm.corpus import read_corpus, small_side
 from comanda.llm.shingles import BASE, mix, word_hashes
 from comanda.session import materialize
 
-#: A word is frequent if it occurs more often than this share of the number of documents.  At most
-#: (mean words a document / share) words are, so their hashes can be sent to every task.
-FREQUENT_SHARE = 1 / 1000
+#: Cells of the table that counts shingles by hash, and the share of them, the fullest, whose shingles are frequent.
+CELLS, FREQUENT_SHARE = 1 << 18, 1 / 50
 #: Hash classes whose counts bound the difference of two sets.
 CLASSES = 64
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that occur more often than ``FREQUENT_SHARE`` of the number of documents."""
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the run of ``size`` words that starts at each word."""
+    count = max(0, len(words) - size + 1)
+    runs = np.full(count, size, np.uint64)
+    for i in range(size):
+        runs = runs * BASE + words[i : count + i]
+    return mix(runs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > docs.count() * FREQUENT_SHARE).select("word").toArrow()["word"]
-    return np.sort(found.to_numpy().astype(np.int64).view(np.uint64))
+def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
+    """Sorted distinct shingles."""
+    n = min(size, len(words))
+    return np.unique(word_runs(words, n)) if n else np.zeros(0, np.uint64)
 
 
-def shingle_set(words: np.ndarray, size: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingles, and whether each has only frequent words."""
-    n = min(size, len(words))
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
-    known = np.ones(len(words), bool)
-    if frequent is not None:
-        at = np.searchsorted(frequent, words)
-        known = (frequent[np.minimum(at, len(frequent) - 1)] == words) if len(frequent) else np.zeros(len(words), bool)
-    count = len(words) - n + 1
-    runs, common = np.full(count, n, np.uint64), np.ones(count, bool)
-    for i in range(n):
-        runs = runs * BASE + words[i : count + i]
-        common &= known[i : count + i]
-    runs, first = np.unique(mix(runs), return_index=True)
-    return runs, common[first]
+def cell_of(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(40)).astype(np.int64) % CELLS
+
+
+def cell_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of the corpus fall into each cell; each task adds up its own before they are shuffled."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            # The few runs that cross from one text into the next do no harm to an order.
+            total += np.bincount(cell_of(word_runs(word_hashes(batch.column(0))[0], size)), minlength=CELLS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(used), "n": pa.array(total[used])})
+
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(CELLS, np.int64)
+    total[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    return total
 
 
 def index_entries(grams: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """What a document is indexed by: single rare shingles, and pairs of frequent ones."""
+    """What a document is indexed by: single rare shingles, and pairs of frequent ones; ``grams`` are in the global order."""
     n = len(grams)
     need = n + (-percent * n // 100) + 1
     rare, frequent = grams[~common], grams[common]
@@ -104,9 +108,10 @@ def index_entries(grams: np.ndarray, common: np.ndarray, percent: int) -> tuple[
     return rare, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64)
 
 
-def shingle_table(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def shingle_table(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
     """One row per document: number of shingles, a 128-bit key of the set, class counts and index entries."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    full = np.quantile(counts[counts > 0], 1 - FREQUENT_SHARE) if counts.any() else 0
     schema = "doc_id long, n_shingles long, key binary, rare int, classes array<int>, singles array<long>, pairs array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +120,11 @@ def shingle_table(docs: DataFrame, size: int, percent: int, frequent: np.ndarray
             for low in range(0, len(batch), 1000):
                 rows = []
                 for a, b in zip(bounds[low : low + 1000], bounds[low + 1 : low + 1001]):
-                    grams, common = shingle_set(words[a:b], size, shared.value)
-                    singles, pairs = index_entries(grams, common, percent) if len(grams) else (grams, grams)
+                    grams = shingle_set(words[a:b], size)
+                    often = shared.value[cell_of(grams)]
+                    order = np.argsort(often, kind="stable")
+                    common = often[order] > full
+                    singles, pairs = index_entries(grams[order], common, percent) if len(grams) else (grams, grams)
                     classes = np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
                     key = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
                     rows.append((len(grams), key, int((~common).sum()), classes.astype(np.int32), singles.view(np.int64), pairs.view(np.int64)))
@@ -135,7 +143,7 @@ def shingle_arrays(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             words, bounds = word_hashes(batch.column(1))
             for low in range(0, len(batch), 1000):
-                sets = [shingle_set(words[a:b], size)[0].view(np.int64) for a, b in zip(bounds[low : low + 1000], bounds[low + 1 : low + 1001])]
+                sets = [shingle_set(words[a:b], size).view(np.int64) for a, b in zip(bounds[low : low + 1000], bounds[low + 1 : low + 1001])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, 1000), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<long>")
@@ -172,37 +180,44 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     return materialize(both.where(common * 100 >= percent * (F.col("n") + F.col("m") - common)).select("a", "b"))
 
 
+def in_components(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with ``c`` and ``p``, the components that the links give to each."""
+    component = connected_components(links)
+    of = lambda name, out: component.select(F.col("node").alias(name), F.col("component").alias(out))
+    placed = pairs.join(of("a", "_c"), "a", "left").join(of("b", "_p"), "b", "left")
+    return placed.withColumns({"c": F.coalesce("_c", "a"), "p": F.coalesce("_p", "b")}).drop("_c", "_p")
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``, the smallest id that links lead to."""
     docs = docs.select("doc_id", "text")
-    sets = materialize(shingle_table(docs, size, percent, frequent_words(docs)))
+    sets = materialize(shingle_table(docs, size, percent, cell_counts(docs, size)))
     classes = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     firsts = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     entries = firsts.select(
-        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "rare",
+        F.col("doc_id").alias("a"), F.col("n_shingles").cast("int").alias("n"), "rare",
         F.explode(F.concat(F.transform("singles", lambda s: F.struct(s.alias("entry"), F.lit(False).alias("paired"))),
                            F.transform("pairs", lambda s: F.struct(s.alias("entry"), F.lit(True).alias("paired"))))).alias("e"),
     ).select("a", "n", "rare", "e.entry", "e.paired")
-    common = materialize(shared_entries(entries, "entry", "paired"))
-    pivots = common.groupBy("entry", "paired").agg(F.min(F.struct("rare", "a", "n")).alias("p"))
-    pivots = pivots.select("entry", "paired", F.col("p.a").alias("b"), F.col("p.n").alias("n2"), F.col("p.rare").alias("rare2"))
-    shared = materialize(common.join(pivots, ["entry", "paired"]))
-    links = verified(shared.where("a <> b").where(may_link(percent)), sets, docs, size, percent)
-
-    component = connected_components(links)
-    of = lambda name, out: component.select(F.col("node").alias(name), F.col("component").alias(out))
-    placed = materialize(
-        shared.join(of("a", "_c"), "a", "left").join(of("b", "_p"), "b", "left")
-        .select("entry", "paired", "a", "n", "rare", "b", F.coalesce("_c", "a").alias("c"), F.coalesce("_p", "b").alias("p"))
-    )
-    apart = placed.where("c <> p").drop("b", "p")
+    entry = Window.partitionBy("entry", "paired")
+    shared = entries.withColumns({"p": F.min(F.struct("rare", "a", "n")).over(entry), "_high": F.max("a").over(entry), "_low": F.min("a").over(entry)})
+    shared = materialize(shared.where("_low <> _high").select("entry", "paired", "a", "n", "rare", F.col("p.a").alias("b"), F.col("p.n").alias("n2"), F.col("p.rare").alias("rare2")))
+
+    with_pivot = shared.where("a <> b").where(may_link(percent))
+    typical = with_pivot.groupBy("a").agg(F.min(F.struct("rare2", "b")).alias("p")).select("a", "p.b")
+    links = verified(typical, sets, docs, size, percent)
+    others = in_components(with_pivot.select("a", "b").distinct(), links).where("c <> p").select("a", "b")
+    links = links.unionByName(verified(others, sets, docs, size, percent))
+
+    placed = materialize(in_components(shared, links))
+    apart = placed.where("c <> p").drop("b", "p", "n2", "rare2")
     rest = placed.where("a <> b").select("entry", "paired", F.col("a").alias("b"), F.col("n").alias("n2"), F.col("rare").alias("rare2"), F.col("c").alias("c2"))
     # Of two documents apart from the pivot's component, one order is enough.
     more = apart.join(rest, ["entry", "paired"]).where("c <> c2").where(may_link(percent)).select("a", "b").distinct()
     links = links.unionByName(verified(materialize(more), sets, docs, size, percent))
 
-    component = connected_components(links)
-    lead = classes.join(of("first", "_c"), "first", "left").select("key", F.coalesce("_c", "first").alias("lead"))
+    component = connected_components(links).toDF("first", "_c")
+    lead = classes.join(component, "first", "left").select("key", F.coalesce("_c", "first").alias("lead"))
     return sets.where("n_shingles > 0").join(lead, "key").select("doc_id", "n_shingles", F.col("lead").alias("component_id")).unionByName(
         sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     )

@@ -101,6 +101,19 @@ def test_jaccard_components(docs, none, texts, size, percent):
     assert ngram_join.jaccard_components(none, size, percent).count() == 0
 
 
+def test_documents_that_share_a_passage_do_not_meet(spark, monkeypatch):
+    """Made-up texts: half of each is one common passage, the rest its own words, so no two need comparing."""
+    rng, compared = random.Random(5), []
+    words = [f"w{i}" for i in range(300)]
+    passage = " ".join(rng.choices(words, k=100))
+    own = [" ".join(rng.choices(words, k=100)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{passage} {o}") for i, o in enumerate(own)], "doc_id long, text string")
+    check = ngram_join.verified
+    monkeypatch.setattr(ngram_join, "verified", lambda pairs, *rest: compared.append(pairs.count()) or check(pairs, *rest))
+    assert ngram_join.jaccard_components(docs, 3, 90).where("doc_id = component_id").count() == 300
+    assert sum(compared) < 300
+
+
 def test_archives(spark):
     long, other = "x" * 1000, "é" * 500
     html = {1: long, 2: long, 3: "short", 4: "short", 5: None, 6: other, 7: long, 8: other + "!"}
