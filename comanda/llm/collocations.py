@@ -5,8 +5,8 @@ A phrase never crosses pieces.  It is frequent if it occurs ``SUPPORT`` times in
 
 1. *Local mining.*  The input's partitions are dealt into ``SHARDS`` shards.  Each shard is mined completely, for phrases that occur
    ``SUPPORT / SHARDS`` times in it, rounded up: a frequent phrase reaches that in one shard at least.  One and two words come first;
-   three words count only where both pairs in them were found.
-2. *Union.*  What any shard finds is marked in a bit table of fixed size by its 64-bit hash.
+   three words count only where both pairs in them were found.  Here phrases are told apart by ``KEY_BITS`` bits of their hash.
+2. *Union.*  What any shard finds, and all shards together hold ``SUPPORT`` times, is marked in a bit table of fixed size.
 3. *Global counts.*  Only occurrences that the table lets pass are counted, by language and words, over all shards.  These counts
    are exact; a phrase that passes by chance is dropped here if it is rare.
 
@@ -39,6 +39,9 @@ from comanda.session import materialize
 SUPPORT, SHARDS = 10, 2
 #: The table that phrases found in any shard are marked in has 2 to the power of this many bits, 16 MB; each phrase sets two.
 TABLE_POWER = 27
+#: Bits of a phrase's hash that are shuffled, and where in them its two bits of the table are read.  Phrases that fall
+#: together count as one here, which marks some in vain but misses none.
+KEY_BITS, SHIFTS = 40, (0, 13)
 #: Bytes of text searched together.
 TEXT_AT_ONCE = 2 << 20
 #: Phrases listed for each language.
@@ -95,7 +98,7 @@ class Phrases:
 def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether both bits of each hash are set."""
     found = np.ones(len(keys), bool)
-    for shift in (0, TABLE_POWER):
+    for shift in SHIFTS:
         bit = (keys >> np.uint64(shift)) & np.uint64((1 << TABLE_POWER) - 1)
         found &= (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
     return found
@@ -103,7 +106,7 @@ def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def bit_table(keys: DataFrame) -> np.ndarray:
     """A table in which the hashes ``key`` are marked; its rows combine on the executors."""
-    bits = F.array(*[F.shiftright("key", shift).bitwiseAND((1 << TABLE_POWER) - 1) for shift in (0, TABLE_POWER)])
+    bits = F.array(*[F.shiftright("key", shift).bitwiseAND((1 << TABLE_POWER) - 1) for shift in SHIFTS])
     cells = keys.select(F.explode(bits).alias("bit")).select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("bits"))
     found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros((1 << TABLE_POWER) // 64, np.uint64)
@@ -112,23 +115,25 @@ def bit_table(keys: DataFrame) -> np.ndarray:
 
 
 def locally_frequent(docs: DataFrame, sizes: tuple[int, ...], support: int, table: np.ndarray | None = None) -> np.ndarray:
-    """The table, with the phrases of these sizes that any shard holds often enough."""
+    """The table, with the phrases of these sizes that any shard, and all together, hold often enough."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
     least = -(-support // SHARDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
+        shard = TaskContext.get().partitionId() % SHARDS
         for batch in batches:
             for part in text_slices(batch, 0, TEXT_AT_ONCE):
                 phrases = Phrases(part.column(0), part.column(1))
                 for size in sizes:
-                    keys, n = np.unique(phrases.possible(size, shared.value)[1], return_counts=True)
-                    # The highest bits make room for the shard; the table uses the lowest.
-                    keys = (keys & np.uint64((1 << 62) - 1)) | (shard << np.uint64(62))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
-
-    counts = docs.select("text", "lang").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = bit_table(counts.where(F.col("n") >= least))
+                    keys = phrases.possible(size, shared.value)[1] & np.uint64((1 << KEY_BITS) - 1)
+                    keys, n = np.unique(keys, return_counts=True)
+                    columns = [pa.array(keys.view(np.int64)), pa.array(np.full(len(n), shard, np.int32)), pa.array(n.astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "shard", "n"])
+
+    found = docs.select("text", "lang").mapInArrow(run, "key long, shard int, n long")
+    by_shard = [F.coalesce(F.sum(F.when(F.col("shard") == i, F.col("n"))), F.lit(0)) for i in range(SHARDS)]
+    counts = found.groupBy("key").agg(F.array(*by_shard).alias("n"))
+    found = bit_table(counts.where(F.array_max("n") >= least).where(F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n) >= support))
     shared.unpersist()
     return found if table is None else table | found
 

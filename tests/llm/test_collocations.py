@@ -3,9 +3,10 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from comanda.llm.collocations import collocations, collocations_job
+from comanda.llm.collocations import collocations, collocations_job, locally_frequent
 from helpers import data_dir
 
 
@@ -51,3 +52,10 @@ def test_odd_texts(spark):
     for support, listed in ((2, 2000), (3, 2), (4, 1)):
         assert sorted(map(tuple, collocations(docs, support, listed).collect())) == counted([r[:2] for r in rows], support, listed)
     assert collocations(docs.where("false")).count() == 0
+
+
+def test_only_phrases_frequent_in_all_are_marked(spark):
+    """Made-up words: those that one shard holds often enough, but the corpus does not, need no further counting."""
+    rows = [(f"w{i}." * 6 if i else "often." * 10, "en") for i in range(200)]
+    table = locally_frequent(spark.createDataFrame(rows, "text string, lang string").coalesce(1), (1, 2), 10)
+    assert np.bitwise_count(table).sum() == 2
